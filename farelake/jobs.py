@@ -8,10 +8,12 @@ them first and return what they report.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
-from farelake.plans import marts, reports
+from farelake.plans import marts, quality, reports
 from farelake.plans.model import TripModel
 from farelake.session import configure
 from farelake.sources.tables import TableFolder
@@ -158,3 +160,114 @@ def payment_mix_by_borough(spark: SparkSession, folder: str) -> DataFrame:
 def speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips faster than 60 miles per hour."""
     return reports.speed_outliers(trip_model(spark, folder).fact)
+
+
+# Audit parameters of the monthly trip project.
+AUDIT_AS_OF = dt.datetime(2025, 4, 22)
+LOAD_HISTORY_DAYS = 14
+MONTH_FILE_PATTERN = r".*yellow_tripdata_2025-0[123][.]parquet"
+METERED_WAREHOUSE = "TRIPS_WH"
+METERING_DAYS = 365
+AUDITED_FILE = "yellow_tripdata_2025-01.parquet"
+
+
+def gate_months(config: RunConfig = DEFAULT_CONFIG) -> list[dt.date]:
+    """The project's months plus the month after, whose file may be waiting."""
+    return config.months() + [config.end_month]
+
+
+def gate_month_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether RAW holds each month's exact file."""
+    m = trip_model(spark, folder)
+    return quality.gate_month_loaded(spark, m.raw_trips, gate_months(m.config))
+
+
+def gate_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's rejected share against the limit."""
+    m = trip_model(spark, folder)
+    return quality.gate_reject_rate(spark, m.flagged, gate_months(m.config), m.config.max_rejected_pct)
+
+
+def gate_unique_trip_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip key uniqueness over the fact and per month."""
+    m = trip_model(spark, folder)
+    return quality.gate_unique_trip_key(spark, m.fact, gate_months(m.config))
+
+
+def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent rule hits per month."""
+    m = trip_model(spark, folder)
+    return quality.rule_hit_counts(spark, m.staged, m.config.months(), m.config)
+
+
+def rule_overlap_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often pairs of rules hold on the same row."""
+    m = trip_model(spark, folder)
+    return quality.rule_overlap_matrix(m.staged, m.config)
+
+
+def file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The audited file's statuses from the quality mart."""
+    return quality.file_quality(marts.mart_data_quality(trip_model(spark, folder).flagged), AUDITED_FILE)
+
+
+def compare_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent against exclusive rule counts per month."""
+    m = trip_model(spark, folder)
+    return quality.compare_rule_counts(spark, m.staged, m.flagged, m.config.months(), m.config)
+
+
+def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Files in RAW with row counts and load times."""
+    return quality.file_inventory(trip_model(spark, folder).raw_trips)
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent load attempts of the monthly files."""
+    configure(spark)
+    ledger = TableFolder(spark, folder).load_ledger()
+    return quality.load_history(ledger, quality.RAW_TRIPS_TABLE, MONTH_FILE_PATTERN, AUDIT_AS_OF, LOAD_HISTORY_DAYS)
+
+
+def check_raw_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Contract checks of the RAW tables."""
+    m = trip_model(spark, folder)
+    return quality.check_raw_contract(m.raw_trips, m.raw_zones)
+
+
+def profile_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of the RAW trip table and the incoming file."""
+    configure(spark)
+    tables = TableFolder(spark, folder)
+    return quality.profile_source({"taxi_trips": tables.raw_trips(), "trip_file_drift": tables.incoming_file()})
+
+
+def code_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed values of the code columns."""
+    return quality.code_domains(trip_model(spark, folder).raw_trips)
+
+
+def profile_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-file anomaly counts."""
+    return quality.profile_anomalies(trip_model(spark, folder).raw_trips)
+
+
+def usage_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing-year credits of the trip warehouse."""
+    configure(spark)
+    metering = TableFolder(spark, folder).metering()
+    return quality.usage_rollup(metering, METERED_WAREHOUSE, AUDIT_AS_OF, METERING_DAYS)
+
+
+def reconcile_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the main tables beside expected counts."""
+    m = trip_model(spark, folder)
+    counts = {
+        "raw_trips": m.raw_trips,
+        "raw_zones": m.raw_zones,
+        "flagged": m.flagged,
+        "fact": m.fact,
+        "mart_zone_hourly_demand": marts.mart_zone_hourly_demand(m.fact, m.dim_zone),
+        "mart_data_quality": marts.mart_data_quality(m.flagged),
+    }
+    return quality.reconcile_volumes(counts, {"raw_zones": 265})
