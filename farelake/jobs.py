@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
-from farelake.plans import marts, quality, reports
+from farelake.plans import enrichment, loading, marts, quality, reports, runs
 from farelake.plans.model import TripModel
-from farelake.session import configure
+from farelake.session import configure, scratch_folder
+from farelake.sources.store import Warehouse
 from farelake.sources.tables import TableFolder
 
 
@@ -271,3 +272,78 @@ def reconcile_volumes(spark: SparkSession, folder: str) -> DataFrame:
         "mart_data_quality": marts.mart_data_quality(m.flagged),
     }
     return quality.reconcile_volumes(counts, {"raw_zones": 265})
+
+
+def _warehouse(spark: SparkSession) -> Warehouse:
+    """A fresh warehouse in the cluster's shared checkpoint folder."""
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    wh.ensure_tables()
+    return wh
+
+
+def flag_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag every named month and store it in the month-partitioned flagged table."""
+    m = trip_model(spark, folder)
+    wh = _warehouse(spark)
+    wh.replace_partitions(m.flagged, "flagged")
+    return wh.read("flagged")
+
+
+def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag, then store the deduplicated, enriched valid trips by month."""
+    m = trip_model(spark, folder)
+    wh = _warehouse(spark)
+    wh.replace_partitions(m.flagged, "flagged")
+    wh.replace_partitions(enrichment.enrich_trips(wh.read("flagged")), "enriched")
+    return wh.read("enriched")
+
+
+def trip_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the flagged, enriched and fact tables; return the fact."""
+    m = trip_model(spark, folder)
+    wh = _warehouse(spark)
+    runs.write_all_months(wh, m.raw_trips, m.config)
+    return wh.read("fact")
+
+
+def rejected_trip_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every rejected row with its reason in the quarantine table."""
+    m = trip_model(spark, folder)
+    wh = _warehouse(spark)
+    wh.replace_partitions(reports.rejected_trips(m.flagged), "quarantine")
+    return wh.read("quarantine")
+
+
+def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Process the project's months in one job, gating each month on its own."""
+    m = trip_model(spark, folder)
+    return runs.backfill(_warehouse(spark), m.raw_trips, m.raw_zones, m.config)
+
+
+def rebuild_dimensions_and_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all months' flagged and fact rows, then rebuild the dimensions and marts."""
+    m = trip_model(spark, folder)
+    wh = _warehouse(spark)
+    runs.write_all_months(wh, m.raw_trips, m.config)
+    runs.rebuild_dimensions_and_marts(wh, m.raw_zones, m.config)
+    return runs.rebuild_dimensions_and_marts(wh, m.raw_zones, m.config)
+
+
+# The name under which the not yet loaded monthly file is published.
+INCOMING_FILE_NAME = "yellow_tripdata_2025-04.parquet"
+
+
+def conform_drifted_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The incoming monthly file bound to the RAW schema, with lineage."""
+    configure(spark)
+    tables = TableFolder(spark, folder)
+    return loading.read_trip_file(
+        spark, tables.path("trip_file_drift"), loading.load_time_now(), file_name=INCOMING_FILE_NAME
+    )
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Column comparison of the incoming file with the RAW trip schema."""
+    configure(spark)
+    tables = TableFolder(spark, folder)
+    return loading.schema_drift_report(tables.raw_trips(), tables.incoming_file())
