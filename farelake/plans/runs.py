@@ -252,3 +252,50 @@ def new_session_warehouse(spark: SparkSession, root: str) -> Warehouse:
     wh = Warehouse(spark, root)
     wh.ensure_tables()
     return wh
+
+
+def replay_month(
+    wh: Warehouse,
+    month: dt.date,
+    config: RunConfig = DEFAULT_CONFIG,
+    landing_folder: str | None = None,
+    tables: Sequence[str] = (
+        "raw_trips",
+        "raw_zones",
+        "flagged",
+        "enriched",
+        "fact",
+        "mart_daily_revenue",
+        "mart_zone_hourly_demand",
+        "mart_data_quality",
+    ),
+) -> DataFrame:
+    """Re-run an already processed month and report every table's row count before and after."""
+    before = {r["table_name"]: int(r["nb_rows"]) for r in table_counts(wh, tables).collect()}
+    process_month(wh, month, config, landing_folder)
+    after = {r["table_name"]: int(r["nb_rows"]) for r in table_counts(wh, tables).collect()}
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("rows_before", T.LongType()),
+            T.StructField("rows_after", T.LongType()),
+        ]
+    )
+    return wh.spark.createDataFrame([(t, before[t], after[t]) for t in tables], schema)
+
+
+def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Column name and type of each stored table, one row per column in stored order."""
+    rows = []
+    for name in names:
+        for i, f in enumerate(wh.read(name).schema.fields):
+            rows.append((name, i + 1, f.name, f.dataType.simpleString().lower()))
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("position", T.IntegerType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("data_type", T.StringType()),
+        ]
+    )
+    return wh.spark.createDataFrame(rows, schema)
