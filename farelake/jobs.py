@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
-from farelake.plans import enrichment, loading, marts, quality, reports, runs
+from farelake.plans import approx, enrichment, graph, learning, loading, marts, quality, reports, runs
 from farelake.plans.model import TripModel
 from farelake.session import configure, scratch_folder
 from farelake.sources.store import Warehouse
@@ -347,3 +347,59 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     tables = TableFolder(spark, folder)
     return loading.schema_drift_report(tables.raw_trips(), tables.incoming_file())
+
+
+def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile fare per pickup zone from a quantile sketch."""
+    return approx.approx_fare_quantiles_by_zone(trip_model(spark, folder).fact)
+
+
+def approx_distinct_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct valid trips per month."""
+    return approx.approx_distinct_trip_keys(trip_model(spark, folder).flagged)
+
+
+def approx_heavy_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone pairs carrying at least one percent of trips."""
+    return approx.heavy_zone_pairs(trip_model(spark, folder).fact, 0.01)
+
+
+def sampled_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of fact trips."""
+    return approx.sample_trips(trip_model(spark, folder).fact, 0.01)
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones ranked by PageRank over trip flows."""
+    return graph.zone_flow_rank(trip_model(spark, folder).fact)
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones clustered by 24-hour demand shape."""
+    m = trip_model(spark, folder)
+    return learning.zone_demand_clusters(m.fact, m.dim_zone)
+
+
+def demand_forecast_zone_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup zone and hour forecast for the month after the project range."""
+    m = trip_model(spark, folder)
+    return learning.demand_forecast(m.fact, m.dim_zone, m.config.months(), m.config.end_month)
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Durations of the last month predicted from the earlier months."""
+    m = trip_model(spark, folder)
+    months = m.config.months()
+    return learning.duration_model(m.fact, months[:-1], months[-1])
+
+
+def tip_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected card tips of the last month learned from the earlier months."""
+    m = trip_model(spark, folder)
+    months = m.config.months()
+    return learning.tip_model(m.fact, months[:-1], months[-1])
+
+
+def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust fare anomaly score of every valid trip."""
+    return learning.fare_anomaly_scores(trip_model(spark, folder).fact)
