@@ -55,6 +55,9 @@ TABLES: dict[str, TableSpec] = {
 # The five tables whose schema is fixed on write.
 FIXED_TABLES = ["raw_trips", "raw_zones", "flagged", "enriched", "fact"]
 
+# Every table with a declared schema, created empty when missing.
+TYPED_TABLES = [name for name, spec in TABLES.items() if spec.schema is not None]
+
 
 def _partition_value(value: object) -> str:
     if isinstance(value, dt.date):
@@ -103,8 +106,8 @@ class Warehouse:
                 created.append(layer)
         return created
 
-    def ensure_tables(self, names: Iterable[str] = FIXED_TABLES) -> list[str]:
-        """Create each missing fixed-schema table empty; existing ones are left alone."""
+    def ensure_tables(self, names: Iterable[str] = TYPED_TABLES) -> list[str]:
+        """Create each missing typed table empty; existing ones are left alone."""
         self.ensure_layers()
         created = []
         for name in names:
