@@ -41,7 +41,9 @@ def month_start(d: Column | str) -> Column:
 def month_from_file_name(name: Column | str) -> Column:
     """First day of the first ``dddd-dd`` month written in a file name, else NULL."""
     text = F.regexp_substr(_col(name), F.lit(r"[0-9]{4}-[0-9]{2}"))
-    return F.try_to_date(text, "yyyy-MM")
+    year = F.substring(text, 1, 4).try_cast("int")
+    month = F.substring(text, 6, 2).try_cast("int")
+    return F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
 def date_key(d: Column | str) -> Column:

@@ -18,6 +18,13 @@ TIE_BREAK_COLUMNS = [
     c for c in STAGED_TRIPS.fieldNames() if c not in TRIP_KEY and c not in ("loaded_at", MONTH_COLUMN)
 ]
 
+# The window's partition key: the business key plus the month, led by the
+# near-unique pickup time so the sort's prefix comparison settles almost
+# every pair of rows without looking at later columns.
+DEDUP_PARTITION_KEY = ["pickup_at", "dropoff_at"] + [c for c in TRIP_KEY if c not in ("pickup_at", "dropoff_at")] + [
+    MONTH_COLUMN
+]
+
 
 def valid_trips(flagged: DataFrame) -> DataFrame:
     """Flagged rows without a rejection reason."""
@@ -33,7 +40,7 @@ def dedupe_trips(valid: DataFrame) -> DataFrame:
     result but lets a month filter run before the shuffle.
     """
     order = [F.col("loaded_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
-    return keep_first(valid, [MONTH_COLUMN] + TRIP_KEY, order)
+    return keep_first(valid, DEDUP_PARTITION_KEY, order)
 
 
 def enrich_trips(flagged: DataFrame) -> DataFrame:
