@@ -403,3 +403,14 @@ def tip_rate_model(spark: SparkSession, folder: str) -> DataFrame:
 def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Robust fare anomaly score of every valid trip."""
     return learning.fare_anomaly_scores(trip_model(spark, folder).fact)
+
+
+def vendor_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged rows per month, vendor and status with shares."""
+    m = trip_model(spark, folder)
+    return reports.vendor_reject_reasons(m.flagged, m.dim_vendor)
+
+
+def zone_pair_flows_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin-destination trips per pickup hour."""
+    return reports.zone_pair_flows_by_hour(trip_model(spark, folder).fact)

@@ -22,7 +22,7 @@ from farelake.operators.ranking import top_k_per_group
 from farelake.plans.dimensions import DIMENSION_CTES
 from farelake.plans.enrichment import ENRICHED_TRIPS_CTES
 from farelake.plans.facts import FACT_TRIPS_CTES
-from farelake.plans.flagging import FLAGGED_TRIPS_CTES
+from farelake.plans.flagging import FLAGGED_TRIPS_CTES, status_column
 from farelake.plans.sqltext import pct as _pct_sql
 from farelake.plans.sqltext import rnd, xmean, xsum
 from farelake.schemas import QUARANTINE_COLUMNS, STAGED_TRIPS, TRIP_KEY
@@ -574,3 +574,45 @@ LEFT JOIN dim_payment_type p ON f.payment_type_key = p.payment_type_key GROUP BY
 
 # Reference SQL: valid trips faster than 60 miles per hour.
 SPEED_OUTLIERS_SQL = _FACT + f"SELECT {_KEY}, trip_duration_min, avg_speed_mph, source_file_month FROM fact WHERE avg_speed_mph > 60.0"
+
+
+def vendor_reject_reasons(flagged: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Per month and vendor, flagged rows by status and each status's share of the vendor's rows.
+
+    A vendor whose rows are rejected far more often than others' points at a
+    meter fault rather than at data entry.
+    """
+    counts = flagged.groupBy("source_file_month", "vendor_key", status_column().alias("status")).agg(
+        F.count(F.lit(1)).alias("nb_rows")
+    )
+    total = F.sum("nb_rows").over(Window.partitionBy("source_file_month", "vendor_key"))
+    named = counts.select("*", pct(F.col("nb_rows"), total, 3).alias("pct_of_vendor_month")).join(
+        vendors, "vendor_key", "left"
+    )
+    return named.select(
+        "source_file_month", "vendor_key", "vendor_name", "status", "nb_rows", "pct_of_vendor_month"
+    )
+
+
+def zone_pair_flows_by_hour(fact: DataFrame) -> DataFrame:
+    """Origin-destination trips per pickup hour, with revenue and mean duration."""
+    return fact.groupBy("pickup_hour", "pickup_zone_key", "dropoff_zone_key").agg(
+        F.count(F.lit(1)).alias("nb_trips"),
+        F.round(exact_sum("total_amount"), 2).alias("total_revenue"),
+        F.round(exact_mean("trip_duration_min"), 2).alias("avg_duration_min"),
+    )
+
+
+# Reference SQL: flagged rows per month, vendor and status.
+VENDOR_REJECT_REASONS_SQL = _FACT + f""", counts AS (
+  SELECT source_file_month, vendor_key, COALESCE(rejection_reason, 'valid') AS status, COUNT(*) AS nb_rows
+  FROM flagged GROUP BY ALL
+)
+SELECT source_file_month, c.vendor_key, vendor_name, status, nb_rows,
+  {rnd(_pct_sql("nb_rows", "SUM(nb_rows) OVER (PARTITION BY source_file_month, c.vendor_key)"), 3)} AS pct_of_vendor_month
+FROM counts c LEFT JOIN dim_vendor v ON c.vendor_key = v.vendor_key"""
+
+# Reference SQL: origin-destination trips per pickup hour.
+ZONE_PAIR_FLOWS_BY_HOUR_SQL = _FACT + f"""SELECT pickup_hour, pickup_zone_key, dropoff_zone_key, COUNT(*) AS nb_trips,
+  {rnd(xsum("total_amount"), 2)} AS total_revenue, {rnd(xmean("trip_duration_min"), 2)} AS avg_duration_min
+FROM fact GROUP BY ALL"""

@@ -23,7 +23,7 @@ from farelake.functions.dates import month_from_file_name
 from farelake.plans import dimensions, enrichment, facts, flagging, marts, quality, staging
 from farelake.plans.loading import load_new_files
 from farelake.schemas import MONTH_COLUMN
-from farelake.sources.store import Warehouse
+from farelake.sources.store import TABLES, Warehouse
 
 DIMENSIONS_AND_MARTS = [
     "dim_date",
@@ -299,3 +299,23 @@ def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
         ]
     )
     return wh.spark.createDataFrame(rows, schema)
+
+
+def publish_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the stored tables and the two staging views as temporary SQL views.
+
+    After this, ``spark.sql`` can query every layer by name; the staging
+    views stay lazy projections of RAW, so they never go stale.
+    """
+    names = []
+    for name in TABLES:
+        if wh.exists(name):
+            wh.read(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+    if wh.exists("raw_trips"):
+        staging.stage_trips(wh.read("raw_trips")).createOrReplaceTempView(prefix + "staged_trips")
+        names.append(prefix + "staged_trips")
+    if wh.exists("raw_zones"):
+        staging.stage_zones(wh.read("raw_zones")).createOrReplaceTempView(prefix + "staged_zones")
+        names.append(prefix + "staged_zones")
+    return names

@@ -158,3 +158,11 @@ def test_ensure_tables_leaves_existing_data(spark, wh, tables):
     assert wh.ensure_tables() == []
     assert wh.read("raw_trips").count() == n
     assert wh.read("raw_trips").schema == RAW_TRIPS
+
+
+def test_published_views_answer_sql(spark, wh, tables):
+    wh.replace_partitions(tables.raw_trips(), "raw_trips")
+    names = runs.publish_views(wh, prefix="view_test_")
+    assert "view_test_staged_trips" in names and "view_test_fact" in names
+    n = spark.sql("SELECT COUNT(*) AS n FROM view_test_staged_trips").first()["n"]
+    assert n == tables.raw_trips().count()
