@@ -192,7 +192,7 @@ def gate_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
 def gate_unique_trip_key(spark: SparkSession, folder: str) -> DataFrame:
     """Trip key uniqueness over the fact and per month."""
     m = trip_model(spark, folder)
-    return quality.gate_unique_trip_key(spark, m.fact, gate_months(m.config))
+    return quality.gate_unique_trip_key(spark, m.fact_checkpoint, gate_months(m.config))
 
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,10 +266,10 @@ def reconcile_volumes(spark: SparkSession, folder: str) -> DataFrame:
     counts = {
         "raw_trips": m.raw_trips,
         "raw_zones": m.raw_zones,
-        "flagged": m.flagged,
-        "fact": m.fact,
-        "mart_zone_hourly_demand": marts.mart_zone_hourly_demand(m.fact, m.dim_zone),
-        "mart_data_quality": marts.mart_data_quality(m.flagged),
+        "flagged": m.flagged_checkpoint,
+        "fact": m.fact_checkpoint,
+        "mart_zone_hourly_demand": marts.mart_zone_hourly_demand(m.fact_checkpoint, m.dim_zone),
+        "mart_data_quality": marts.mart_data_quality(m.flagged_checkpoint),
     }
     return quality.reconcile_volumes(counts, {"raw_zones": 265})
 
@@ -361,7 +361,7 @@ def approx_distinct_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_zone_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Zone pairs carrying at least one percent of trips."""
-    return approx.heavy_zone_pairs(trip_model(spark, folder).fact, 0.01)
+    return approx.heavy_zone_pairs(trip_model(spark, folder).fact_checkpoint, 0.01)
 
 
 def sampled_trip_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,19 +390,19 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     """Durations of the last month predicted from the earlier months."""
     m = trip_model(spark, folder)
     months = m.config.months()
-    return learning.duration_model(m.fact, months[:-1], months[-1])
+    return learning.duration_model(m.fact_checkpoint, months[:-1], months[-1])
 
 
 def tip_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Expected card tips of the last month learned from the earlier months."""
     m = trip_model(spark, folder)
     months = m.config.months()
-    return learning.tip_model(m.fact, months[:-1], months[-1])
+    return learning.tip_model(m.fact_checkpoint, months[:-1], months[-1])
 
 
 def fare_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Robust fare anomaly score of every valid trip."""
-    return learning.fare_anomaly_scores(trip_model(spark, folder).fact)
+    return learning.fare_anomaly_scores(trip_model(spark, folder).fact_checkpoint)
 
 
 def vendor_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:

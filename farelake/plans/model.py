@@ -46,6 +46,21 @@ class TripModel:
     def fact(self) -> DataFrame:
         return facts.trip_fact(self.enriched)
 
+    @cached_property
+    def fact_checkpoint(self) -> DataFrame:
+        """The fact written once to the shared checkpoint folder.
+
+        Jobs that read the fact several times (model training, two-pass
+        gates) use this instead of recomputing deduplication each time, and
+        a lost executor then recomputes from the checkpoint, not from RAW.
+        """
+        return self.fact.checkpoint(eager=True)
+
+    @cached_property
+    def flagged_checkpoint(self) -> DataFrame:
+        """The flagged rows written once to the shared checkpoint folder."""
+        return self.flagged.checkpoint(eager=True)
+
     @cached_property
     def staged_zones(self) -> DataFrame:
         if self.raw_zones is None:

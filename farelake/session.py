@@ -21,6 +21,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs' semantics depend on."""
     for key, value in _SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
