@@ -26,3 +26,8 @@ def top_k_per_group(
     """The first ``k`` rows of each group under ``order``, numbered from 1."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= k)
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` rows, for a quick look; which rows is unspecified."""
+    return df.limit(n)

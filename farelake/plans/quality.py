@@ -177,13 +177,14 @@ def load_history(
     ledger: DataFrame,
     table_name: str,
     pattern: str,
-    as_of: dt.datetime,
+    as_of: dt.datetime | None = None,
     days: int = 14,
 ) -> DataFrame:
-    """Recent load attempts of files whose whole name matches ``pattern``, newest first."""
-    start = as_of - dt.timedelta(days=days)
-    as_of_lit = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    start_lit = F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    """Recent load attempts of files whose whole name matches ``pattern``, newest first.
+
+    ``as_of`` defaults to the current local time.
+    """
+    as_of_lit, start_lit = _period(as_of, days)
     kept = ledger.where(
         (F.col("table_name") == F.lit(table_name))
         & (F.col("last_load_time") >= start_lit)
@@ -310,11 +311,24 @@ def profile_anomalies(raw: DataFrame) -> DataFrame:
     )
 
 
-def usage_rollup(metering: DataFrame, warehouse: str, as_of: dt.datetime, days: int = 365) -> DataFrame:
-    """Credits of one warehouse over ``[as_of - days, as_of)``; no row if none qualifies."""
+def _period(as_of: dt.datetime | None, days: int) -> tuple[Column, Column]:
+    """The end (``as_of``, default now) and the start of a trailing period, as wall-clock literals."""
+    if as_of is None:
+        hi = F.localtimestamp()
+        return hi, F.timestamp_add("DAY", F.lit(-int(days)), hi)
     start = as_of - dt.timedelta(days=days)
-    lo = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    hi = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    hi = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return hi, F.lit(start.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def usage_rollup(
+    metering: DataFrame, warehouse: str, as_of: dt.datetime | None = None, days: int = 365
+) -> DataFrame:
+    """Credits of one warehouse over ``[as_of - days, as_of)``; no row if none qualifies.
+
+    ``as_of`` defaults to the current local time.
+    """
+    hi, lo = _period(as_of, days)
     kept = metering.where(
         (F.col("warehouse_name") == F.lit(warehouse)) & (F.col("start_time") >= lo) & (F.col("start_time") < hi)
     )
