@@ -49,7 +49,7 @@ def rejection_rules(config: RunConfig = DEFAULT_CONFIG) -> list[Rule]:
 
 
 def flag_trips(staged: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All staged rows whose file names a month, with duration and verdict.
+    """All staged rows whose file names a month, with duration and rejection reason.
 
     Nothing is dropped except rows whose file name holds no month, which
     belong to no monthly run.
@@ -62,7 +62,7 @@ def flag_trips(staged: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFra
 
 
 def status_column() -> Column:
-    """The verdict as a status: the reason, or ``valid``."""
+    """A row's status: its rejection reason, or ``valid``."""
     return F.coalesce(F.col("rejection_reason"), F.lit(VALID_STATUS))
 
 

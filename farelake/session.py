@@ -29,14 +29,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local session, a fresh
-    local folder is created and registered.
+    directory).  Only a local session with neither set gets a fresh local
+    folder; on a cluster a machine-local folder would be invisible to the
+    executors, so an unset setting is an error there.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="farelake-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

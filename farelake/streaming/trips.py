@@ -101,7 +101,12 @@ def ingest_available(wh: Warehouse, landing: str, checkpoint: str) -> None:
             F.col("n").alias("row_parsed"),
             F.lit(0).cast("long").alias("error_count"),
         )
-        wh.append(ledger.select(*LOAD_LEDGER.fieldNames()), "load_ledger")
+        # A replayed batch finds its files already recorded and adds no ledger rows.
+        recorded = wh.read("load_ledger").where(
+            (F.col("table_name") == RAW_TRIPS_TABLE) & (F.col("status") == LOADED)
+        ).select("file_name")
+        new_rows = ledger.join(recorded, "file_name", "left_anti").checkpoint(eager=True)
+        wh.append(new_rows.select(*LOAD_LEDGER.fieldNames()), "load_ledger")
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write_batch), checkpoint)
 
