@@ -14,15 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
 from farelake.plans import approx, enrichment, graph, learning, loading, marts, quality, reports, runs
-from farelake.plans.model import TripModel
+from farelake.plans.model import StoredTripModel, TripModel
 from farelake.session import configure, scratch_folder
 from farelake.sources.store import Warehouse
 from farelake.sources.tables import TableFolder
 
 
 def trip_model(spark: SparkSession, folder: str, config: RunConfig = DEFAULT_CONFIG) -> TripModel:
-    """The lazily wired model over a folder's RAW tables."""
+    """The trip model of a folder.
+
+    A warehouse root (with stored flagged, enriched and fact tables) is read
+    as stored; a folder of RAW tables is flagged and deduplicated lazily.
+    """
     configure(spark)
+    wh = Warehouse(spark, folder)
+    if wh.exists("fact") and wh.exists("flagged") and wh.exists("raw_trips"):
+        return StoredTripModel(spark, wh, config)
     tables = TableFolder(spark, folder)
     return TripModel(spark, tables.raw_trips(), tables.raw_zones(), config)
 

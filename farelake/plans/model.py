@@ -86,3 +86,35 @@ class TripModel:
     @cached_property
     def dim_date(self) -> DataFrame:
         return dimensions.dim_date(self.spark, self.config)
+
+
+class StoredTripModel(TripModel):
+    """The same model read from a warehouse's stored layers instead of derived from RAW.
+
+    Reports then scan the month-partitioned fact (pruned to the months and
+    columns they need) rather than repeating flagging and deduplication.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse, config: RunConfig = DEFAULT_CONFIG):
+        super().__init__(spark, warehouse.read("raw_trips"), warehouse.read("raw_zones"), config)
+        self.warehouse = warehouse
+
+    @cached_property
+    def flagged(self) -> DataFrame:
+        return self.warehouse.read("flagged")
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        return self.warehouse.read("enriched")
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return self.warehouse.read("fact")
+
+    @cached_property
+    def fact_checkpoint(self) -> DataFrame:
+        return self.fact
+
+    @cached_property
+    def flagged_checkpoint(self) -> DataFrame:
+        return self.flagged

@@ -166,3 +166,18 @@ def test_published_views_answer_sql(spark, wh, tables):
     assert "view_test_staged_trips" in names and "view_test_fact" in names
     n = spark.sql("SELECT COUNT(*) AS n FROM view_test_staged_trips").first()["n"]
     assert n == tables.raw_trips().count()
+
+
+def test_reports_over_a_stored_warehouse_match_raw(spark, tables):
+    from farelake import jobs
+
+    root = scratch_folder(spark, "test-stored-model")
+    wh = Warehouse(spark, root)
+    wh.ensure_tables()
+    wh.replace_partitions(tables.raw_trips(), "raw_trips")
+    wh.replace_table(tables.raw_zones(), "raw_zones")
+    runs.write_all_months(wh, wh.read("raw_trips"))
+    for job in (jobs.top_demand, jobs.mart_zone_hourly_demand, jobs.monthly_kpis):
+        stored, derived = job(spark, root), job(spark, scale_dir("sf0.001"))
+        assert stored.exceptAll(derived).count() == 0 and derived.exceptAll(stored).count() == 0
+    assert "fct_trips" in jobs.top_demand(spark, root)._jdf.queryExecution().executedPlan().toString()
