@@ -421,3 +421,14 @@ def vendor_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def zone_pair_flows_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination trips per pickup hour."""
     return reports.zone_pair_flows_by_hour(trip_model(spark, folder).fact)
+
+
+def zone_net_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Departures, arrivals and net arrivals per zone and hour."""
+    return reports.zone_net_flow(trip_model(spark, folder).fact)
+
+
+def speed_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed and duration per pickup borough and hour."""
+    m = trip_model(spark, folder)
+    return reports.speed_by_borough_hour(m.fact, m.dim_zone)

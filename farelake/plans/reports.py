@@ -616,3 +616,68 @@ FROM counts c LEFT JOIN dim_vendor v ON c.vendor_key = v.vendor_key"""
 ZONE_PAIR_FLOWS_BY_HOUR_SQL = _FACT + f"""SELECT pickup_hour, pickup_zone_key, dropoff_zone_key, COUNT(*) AS nb_trips,
   {rnd(xsum("total_amount"), 2)} AS total_revenue, {rnd(xmean("trip_duration_min"), 2)} AS avg_duration_min
 FROM fact GROUP BY ALL"""
+
+
+def zone_net_flow(fact: DataFrame) -> DataFrame:
+    """Per zone and hour of day, trips leaving, trips arriving and the difference.
+
+    A zone whose arrivals exceed its departures accumulates cabs at that hour.
+    Each trip yields a departure row and an arrival row, counted in one pass.
+    """
+    sides = fact.select(
+        F.expr(
+            "stack(2, 'departure', pickup_zone_key, pickup_hour, 'arrival', dropoff_zone_key,"
+            " CAST(hour(dropoff_at) AS INT)) AS (side, zone_key, hour)"
+        )
+    )
+    out = sides.groupBy("zone_key", "hour").agg(
+        F.count_if(F.col("side") == "departure").alias("departures"),
+        F.count_if(F.col("side") == "arrival").alias("arrivals"),
+    )
+    return out.select("zone_key", "hour", "departures", "arrivals", (F.col("arrivals") - F.col("departures")).alias("net_arrivals"))
+
+
+def speed_by_borough_hour(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean speed and mean duration per pickup borough and hour of day.
+
+    The fact is reduced to per-zone exact sums and counts first; those merge
+    exactly after the borough is attached.
+    """
+    per_zone = fact.groupBy("pickup_zone_key", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(_dec("avg_speed_mph")).alias("_speed"),
+        F.count("avg_speed_mph").alias("_nspeed"),
+        F.sum(_dec("trip_duration_min")).alias("_dur"),
+        F.count("trip_duration_min").alias("_ndur"),
+    )
+    z = zones.select("zone_key", "borough")
+    joined = per_zone.join(z, per_zone["pickup_zone_key"] == z["zone_key"], "left")
+    out = joined.groupBy(F.col("borough").alias("pickup_borough"), "pickup_hour").agg(
+        F.sum("_n").alias("nb_trips"),
+        F.sum("_speed").alias("_speed"),
+        F.sum("_nspeed").alias("_nspeed"),
+        F.sum("_dur").alias("_dur"),
+        F.sum("_ndur").alias("_ndur"),
+    )
+    return out.select(
+        "pickup_borough",
+        "pickup_hour",
+        "nb_trips",
+        F.round(F.try_divide(F.col("_speed").cast("double"), F.col("_nspeed").cast("double")), 2).alias("avg_speed_mph"),
+        F.round(F.try_divide(F.col("_dur").cast("double"), F.col("_ndur").cast("double")), 2).alias("avg_duration_min"),
+    )
+
+
+# Reference SQL: departures and arrivals per zone and hour.
+ZONE_NET_FLOW_SQL = _FACT + """, sides AS (
+  SELECT pickup_zone_key AS zone_key, pickup_hour AS hour, 1 AS dep, 0 AS arr FROM fact
+  UNION ALL
+  SELECT dropoff_zone_key, CAST(hour(dropoff_at) AS INTEGER), 0, 1 FROM fact
+)
+SELECT zone_key, hour, SUM(dep) AS departures, SUM(arr) AS arrivals, SUM(arr) - SUM(dep) AS net_arrivals
+FROM sides GROUP BY zone_key, hour"""
+
+# Reference SQL: speed and duration per pickup borough and hour.
+SPEED_BY_BOROUGH_HOUR_SQL = _FACT + f"""SELECT borough AS pickup_borough, pickup_hour, COUNT(*) AS nb_trips,
+  {rnd(xmean("avg_speed_mph"), 2)} AS avg_speed_mph, {rnd(xmean("trip_duration_min"), 2)} AS avg_duration_min
+FROM fact f LEFT JOIN dim_zone z ON f.pickup_zone_key = z.zone_key GROUP BY borough, pickup_hour"""
