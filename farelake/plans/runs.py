@@ -1,7 +1,8 @@
 """Monthly runs, backfills and rebuilds over a stored :class:`Warehouse`.
 
 A monthly run takes one month from its file to the marts: load the file once,
-gate that RAW holds it, flag the month and gate its reject rate, deduplicate
+gate that RAW holds it, flag the month (setting its rejected rows apart in the
+quarantine table) and gate its reject rate, deduplicate
 and build the fact, gate key uniqueness, then rebuild the dimensions and
 marts.  Each gate runs after the table it checks is written and stops the
 month when it fails, so later tables keep their previous contents.
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from farelake.config import DEFAULT_CONFIG, RunConfig, month_file_name
 from farelake.functions.dates import month_from_file_name
-from farelake.plans import dimensions, enrichment, facts, flagging, marts, quality, staging
+from farelake.plans import dimensions, enrichment, facts, flagging, marts, quality, reports, staging
 from farelake.plans.loading import load_new_files
 from farelake.schemas import MONTH_COLUMN
 from farelake.sources.store import TABLES, Warehouse
@@ -152,6 +153,7 @@ def process_month(
     flagged = flagging.flag_trips(staging.stage_trips(raw_month(wh.read("raw_trips"), [month])), config)
     wh.replace_month(flagged, "flagged", month)
     month_flagged = wh.read("flagged").where(F.col(MONTH_COLUMN) == F.lit(month))
+    wh.replace_month(reports.rejected_trips(month_flagged), "quarantine", month)
 
     gate2 = _first_row(quality.gate_reject_rate(spark, month_flagged, [month], config.max_rejected_pct))
     report["flagged_rows"] = int(gate2["nb_rows"])
@@ -211,6 +213,7 @@ def backfill(
     if passing:
         wh.replace_months(flagged, "flagged", passing)
         written_flagged = wh.read("flagged").where(F.col(MONTH_COLUMN).isin(*passing))
+        wh.replace_months(reports.rejected_trips(written_flagged), "quarantine", passing)
         wh.replace_months(enrichment.enrich_trips(written_flagged), "enriched", passing)
         written_enriched = wh.read("enriched").where(F.col(MONTH_COLUMN).isin(*passing))
         wh.replace_months(facts.trip_fact(written_enriched), "fact", passing)

@@ -193,17 +193,3 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows; used only for the load ledger."""
         self._conformed(df, name).write.mode("append").parquet(self.path(name))
-
-    def month_partitions(self, name: str) -> list[dt.date]:
-        """Months that currently have a partition folder (rows or not)."""
-        spec = TABLES[name]
-        p, fs = self._fs_path(self.path(name))
-        if not fs.exists(p):
-            return []
-        out = []
-        prefix = f"{spec.partition_by}="
-        for status in fs.listStatus(p):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(prefix):
-                out.append(dt.date.fromisoformat(leaf[len(prefix) :]))
-        return sorted(out)

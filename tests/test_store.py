@@ -129,7 +129,7 @@ def test_backfill_equals_month_by_month(spark, tables):
     b.replace_partitions(tables.raw_trips(), "raw_trips")
     b.replace_table(tables.raw_zones(), "raw_zones")
     runs.monthly_runs(b, cfg.months(), cfg)
-    for name in ["flagged", "enriched", "fact", "mart_daily_revenue", "mart_zone_hourly_demand", "mart_data_quality"]:
+    for name in ["flagged", "quarantine", "enriched", "fact", "mart_daily_revenue", "mart_zone_hourly_demand", "mart_data_quality"]:
         x, y = a.read(name), b.read(name)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
 
