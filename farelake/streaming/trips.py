@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelake.config import DEFAULT_CONFIG, RunConfig
 from farelake.plans import enrichment, flagging, staging
 from farelake.plans.loading import LOADED, RAW_TRIPS_TABLE, ntz_literal
-from farelake.schemas import LOAD_LEDGER, RAW_TRIPS, TRIP_FILE, TRIP_KEY
+from farelake.schemas import FLAGGED_TRIPS, LOAD_LEDGER, RAW_TRIPS, TRIP_FILE, TRIP_KEY
 from farelake.sources.store import Warehouse
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -169,18 +169,48 @@ def zone_hour_counts(
     _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 
 
+def _first_per_key_candidates(
+    spark: SparkSession, feed: str, candidates: str, checkpoint: str, config: RunConfig
+) -> None:
+    """Valid rows of each arriving load, reduced to one row per business key.
+
+    Inside a micro-batch the rows form an ordinary DataFrame, so twins loaded
+    at the same moment are resolved with the same deterministic tie-break as
+    batch enrichment.  Each batch is written under its batch id.
+    """
+    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        enrichment.dedupe_trips(batch).write.mode("overwrite").parquet(f"{candidates}/batch_id={batch_id}")
+
+    _run(valid.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def _first_loads(spark: SparkSession, feed: str, checkpoint: str, config: RunConfig) -> DataFrame:
+    """Stream of each business key's first load, in two chained streams.
+
+    The first stream resolves twins within a load; the second keeps, per key,
+    only the earliest load it has seen, with the seen keys held in its state
+    store for as long as the stream runs.
+    """
+    candidates = f"{checkpoint}/candidates"
+    _first_per_key_candidates(spark, feed, candidates, f"{checkpoint}/select", config)
+    use_rocksdb_state(spark)
+    stream = _file_stream(spark, candidates, FLAGGED_TRIPS, files_per_batch=1)
+    return stream.select(*FLAGGED_TRIPS.fieldNames()).dropDuplicates(TRIP_KEY)
+
+
 def dedup_trips(
     spark: SparkSession, feed: str, sink: str, checkpoint: str, config: RunConfig = DEFAULT_CONFIG
 ) -> None:
     """Drop repeated trips, keeping the first load of each business key.
 
-    The seen keys live in the stream's state (RocksDB) for as long as the
-    stream runs, so a twin arriving in a much later load is still dropped.
+    A twin arriving in a much later load is still dropped, because the seen
+    keys stay in the stream's state; twins within one load are resolved
+    deterministically, so the result does not depend on row order.
     """
-    use_rocksdb_state(spark)
-    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
-    firsts = valid.dropDuplicates(TRIP_KEY)
-    _run(firsts.writeStream.outputMode("append").foreachBatch(_batch_sink(sink)), checkpoint)
+    firsts = _first_loads(spark, feed, checkpoint, config)
+    _run(firsts.writeStream.outputMode("append").foreachBatch(_batch_sink(sink)), f"{checkpoint}/dedup")
 
 
 def daily_revenue(
@@ -190,9 +220,7 @@ def daily_revenue(
 
     The result table is replaced in full after every batch.
     """
-    use_rocksdb_state(spark)
-    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
-    firsts = valid.dropDuplicates(TRIP_KEY)
+    firsts = _first_loads(spark, feed, checkpoint, config)
     daily = firsts.groupBy(F.to_date("pickup_at").alias("pickup_date"), "payment_type_key").agg(
         F.count(F.lit(1)).alias("nb_trips"), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue_exact")
     )
@@ -200,7 +228,7 @@ def daily_revenue(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
 
-    _run(daily.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+    _run(daily.writeStream.outputMode("complete").foreachBatch(write_batch), f"{checkpoint}/daily")
 
 
 def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
