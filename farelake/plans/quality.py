@@ -21,7 +21,7 @@ from farelake.functions.money import pct
 from farelake.operators.rules import rule_is_true
 from farelake.plans.dimensions import inline_table
 from farelake.plans.flagging import FLAGGED_TRIPS_CTES, REJECTION_REASONS, rejection_rules, rule_conditions_sql
-from farelake.plans.marts import MART_DATA_QUALITY_SQL
+from farelake.plans.marts import MART_DATA_QUALITY_SQL, MART_ZONE_HOURLY_DEMAND_SQL
 from farelake.plans.facts import FACT_TRIPS_CTES
 from farelake.plans.sqltext import pct as pct_sql
 from farelake.plans.staging import STAGED_TRIPS_CTE
@@ -461,3 +461,37 @@ CODE_DOMAINS_SQL = """SELECT 'vendorid' AS column_name, CAST(vendorid AS VARCHAR
 UNION ALL SELECT 'ratecodeid', CAST(ratecodeid AS VARCHAR), COUNT(*) FROM taxi_trips GROUP BY 2
 UNION ALL SELECT 'payment_type', CAST(payment_type AS VARCHAR), COUNT(*) FROM taxi_trips GROUP BY 2
 UNION ALL SELECT 'store_and_fwd_flag', store_and_fwd_flag, COUNT(*) FROM taxi_trips GROUP BY 2"""
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT COUNT(*) FROM ({sql}))"
+
+
+# Reference SQL: main table volumes beside expected counts.
+RECONCILE_VOLUMES_SQL = ("WITH " + ",\n".join(FACT_TRIPS_CTES) + f"""
+SELECT 'raw_trips' AS table_name, (SELECT COUNT(*) FROM taxi_trips) AS nb_rows, CAST(NULL AS BIGINT) AS expected_rows
+UNION ALL SELECT 'raw_zones', (SELECT COUNT(*) FROM zone_lookup), 265
+UNION ALL SELECT 'flagged', (SELECT COUNT(*) FROM flagged), NULL
+UNION ALL SELECT 'fact', (SELECT COUNT(*) FROM fact), NULL
+UNION ALL SELECT 'mart_zone_hourly_demand', {_count_of(MART_ZONE_HOURLY_DEMAND_SQL)}, NULL
+UNION ALL SELECT 'mart_data_quality', {_count_of(MART_DATA_QUALITY_SQL)}, NULL""")
+
+_RAW_NAMES = ", ".join(f"'{n}'" for n in RAW_TRIPS.fieldNames())
+# Reference SQL: the five RAW contract checks.
+CHECK_RAW_CONTRACT_SQL = f"""WITH names AS (
+  SELECT COUNT(*) AS bad FROM (SELECT lower(column_name) AS c FROM (DESCRIBE taxi_trips)) a
+  FULL JOIN (SELECT unnest([{_RAW_NAMES}]) AS c) b USING (c) WHERE a.c IS NULL OR b.c IS NULL
+), trips AS (
+  SELECT COUNT(*) FILTER (WHERE _source_file IS NULL OR _loaded_at IS NULL) AS null_lineage,
+         COUNT(*) FILTER (WHERE fare_amount <> floor(fare_amount))
+           + COUNT(*) FILTER (WHERE total_amount <> floor(total_amount)) AS non_whole
+  FROM taxi_trips
+), zones AS (
+  SELECT COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE locationid IS NULL) + COUNT(locationid) - COUNT(DISTINCT locationid) AS bad
+  FROM zone_lookup
+)
+SELECT 'trip_columns' AS check_name, bad = 0 AS passed, CAST(bad AS VARCHAR) AS observed FROM names
+UNION ALL SELECT 'lineage_filled', null_lineage = 0, CAST(null_lineage AS VARCHAR) FROM trips
+UNION ALL SELECT 'decimals_kept', non_whole > 0, CAST(non_whole AS VARCHAR) FROM trips
+UNION ALL SELECT 'zone_count', n = 265, CAST(n AS VARCHAR) FROM zones
+UNION ALL SELECT 'zone_unique', bad = 0, CAST(bad AS VARCHAR) FROM zones"""

@@ -322,3 +322,42 @@ def publish_views(wh: Warehouse, prefix: str = "") -> list[str]:
         staging.stage_zones(wh.read("raw_zones")).createOrReplaceTempView(prefix + "staged_zones")
         names.append(prefix + "staged_zones")
     return names
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT COUNT(*) FROM ({sql}))"
+
+
+# Reference SQL: row counts of the rebuilt dimensions and marts.
+REBUILD_DIMENSIONS_AND_MARTS_SQL = f"""
+SELECT 'dim_date' AS table_name,
+  (SELECT COUNT(*) FROM range(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 DAY)) AS nb_rows
+UNION ALL SELECT 'dim_zone', {_count_of(dimensions.DIM_ZONE_SQL)}
+UNION ALL SELECT 'dim_payment_type', {len(dimensions.PAYMENT_TYPES)}
+UNION ALL SELECT 'dim_rate_code', {len(dimensions.RATE_CODES)}
+UNION ALL SELECT 'dim_vendor', {len(dimensions.VENDORS)}
+UNION ALL SELECT 'mart_daily_revenue', {_count_of(marts.MART_DAILY_REVENUE_SQL)}
+UNION ALL SELECT 'mart_zone_hourly_demand', {_count_of(marts.MART_ZONE_HOURLY_DEMAND_SQL)}
+UNION ALL SELECT 'mart_data_quality', {_count_of(marts.MART_DATA_QUALITY_SQL)}"""
+
+# Reference SQL: per-month outcome of the backfill of January to March 2025.
+BACKFILL_MONTHS_SQL = (
+    "WITH "
+    + ",\n".join(facts.FACT_TRIPS_CTES)
+    + """,
+months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 MONTH) t(m)),
+g AS (
+  SELECT month, COUNT(f.source_file_month) AS flagged_rows,
+         CAST(COUNT(f.rejection_reason) AS DOUBLE) * 100.0 / NULLIF(CAST(COUNT(f.source_file_month) AS DOUBLE), 0)
+           AS rejected_pct
+  FROM months LEFT JOIN flagged f ON f.source_file_month = months.month GROUP BY month
+),
+k AS (
+  SELECT month, COUNT(fact.trip_sk) AS n, COUNT(DISTINCT fact.trip_sk) AS d
+  FROM months LEFT JOIN fact ON fact.source_file_month = months.month GROUP BY month
+)
+SELECT g.month, flagged_rows, rejected_pct, COALESCE(rejected_pct < 10.0, false) AS reject_gate_passed,
+       CASE WHEN COALESCE(rejected_pct < 10.0, false) THEN n ELSE 0 END AS fact_rows,
+       COALESCE(rejected_pct < 10.0, false) AND n = d AS published
+FROM g JOIN k ON g.month = k.month"""
+)
