@@ -270,3 +270,32 @@ def schema_drift_report(raw: DataFrame, incoming: DataFrame) -> DataFrame:
     raw_schema = T.StructType([f for f in raw.schema.fields if f.name not in ("_source_file", "_loaded_at")])
     rows = schema_drift(raw_schema, incoming.schema)
     return raw.sparkSession.createDataFrame(rows, SCHEMA_DRIFT_SCHEMA)
+
+
+def _spark_type_sql(col: str) -> str:
+    return (
+        f"CASE {col} WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'"
+        " WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'"
+        " WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'"
+        f" WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower({col}) END"
+    )
+
+
+def _int_rank_sql(col: str) -> str:
+    return f"CASE {col} WHEN 'tinyint' THEN 1 WHEN 'smallint' THEN 2 WHEN 'int' THEN 3 WHEN 'bigint' THEN 4 END"
+
+
+# Reference SQL: the incoming file's columns against the RAW trip schema.
+SCHEMA_DRIFT_REPORT_SQL = f"""WITH r AS (
+  SELECT lower(column_name) AS c, {_spark_type_sql("column_type")} AS raw_type FROM (DESCRIBE taxi_trips)
+  WHERE column_name NOT IN ('_source_file', '_loaded_at')
+), f AS (
+  SELECT lower(column_name) AS c, column_name AS file_column, {_spark_type_sql("column_type")} AS file_type
+  FROM (DESCRIBE trip_file_drift)
+), j AS (
+  SELECT c AS column_name, file_column, raw_type, file_type FROM r FULL JOIN f USING (c)
+)
+SELECT column_name, file_column, raw_type, file_type,
+  CASE WHEN file_type IS NULL THEN 'missing' WHEN raw_type IS NULL THEN 'extra' WHEN raw_type = file_type THEN 'same'
+       WHEN {_int_rank_sql("file_type")} < {_int_rank_sql("raw_type")} THEN 'widened' ELSE 'converted' END AS status
+FROM j"""
