@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.plans.facts import FACT_TRIPS_CTES
 from farelake.schemas import TRIP_KEY
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
@@ -67,3 +68,18 @@ def sample_trips(fact: DataFrame, fraction: float = 0.01, seed: int = 20250401)
     return fact.where(h < F.lit(int(round(fraction * buckets)))).select(
         *TRIP_KEY, "payment_type_key", "tip_amount", "source_file_month"
     )
+
+
+def _heavy_pairs_sql() -> str:
+    return (
+        "WITH "
+        + ",\n".join(FACT_TRIPS_CTES)
+        + """
+SELECT pickup_zone_key, dropoff_zone_key, COUNT(*) AS approx_trips FROM fact
+GROUP BY pickup_zone_key, dropoff_zone_key
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM fact)"""
+    )
+
+
+# Reference SQL: zone pairs with at least one percent of fact trips (counted exactly).
+APPROX_HEAVY_ZONE_PAIRS_SQL = _heavy_pairs_sql()
