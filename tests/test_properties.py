@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from farelake.functions.dates import whole_seconds_between
 from farelake.plans import enrichment, facts, flagging, marts, reports, staging
 from farelake.schemas import RAW_TRIPS
 
@@ -102,3 +103,19 @@ def test_layer_invariants_hold(spark, rows, copies):
     assert again.exceptAll(fact).count() == 0 and fact.exceptAll(again).count() == 0
     flagged.unpersist()
     fact.unpersist()
+
+
+_ts = st.datetimes(min_value=dt.datetime(2001, 1, 1), max_value=dt.datetime(2030, 12, 31))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(pairs=st.lists(st.tuples(_ts, _ts), min_size=1, max_size=50))
+def test_whole_seconds_count_second_boundaries(spark, pairs):
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r[0] for r in df.select(whole_seconds_between("a", "b")).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+
+    def whole(t):
+        return (t - epoch) // dt.timedelta(seconds=1)
+
+    assert got == [whole(b) - whole(a) for a, b in pairs]
