@@ -50,6 +50,7 @@ class Passages:
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items = [(item, passage) for item, text in items if len(passage := normal(text)) >= Q]
         lengths = np.array([len(passage) for _, passage in self.items], np.int64)
+        self._longest = int(lengths.max(initial=0))
         # as many edits as leave at least one q-gram whole
         self._edits = np.minimum((EDIT_SHARE * lengths).astype(np.int64), (lengths - Q) // Q)
         self._needed = lengths - Q + 1 - Q * self._edits
@@ -67,11 +68,10 @@ class Passages:
         if not self.items:
             return
         whole = normal(text)
-        longest = max(len(passage) for _, passage in self.items)
         seen = set()
         for start in range(0, max(len(whole), 1), _SLICE):
             # slices overlap by more than a passage with its edits, so each match lies whole in one of them
-            part = whole[start : start + _SLICE + 2 * longest]
+            part = whole[start : start + _SLICE + 2 * self._longest]
             for item, first, last, edits in self._found(part):
                 match = (item, start + first, start + last, edits)
                 if match not in seen:
@@ -92,56 +92,62 @@ class Passages:
         chosen = often[items]
         if not chosen.any():
             return
-        items = items[chosen]
-        diagonals = (np.repeat(at, times) - self._place[hit])[chosen]
-        for item in np.unique(items).tolist():
-            yield from self._regions(text, item, diagonals[items == item])
-
-    def _regions(self, text: str, item: int, diagonals: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Align the passage where two neighbouring half bands hold enough of its q-grams."""
+        items, places = items[chosen], self._place[hit][chosen]
+        diagonals = np.repeat(at, times)[chosen] - places
+        order = np.lexsort((diagonals, items))
+        items, places, diagonals = items[order], places[order], diagonals[order]
+        for own in np.split(np.arange(len(items)), np.flatnonzero(np.diff(items)) + 1):
+            yield from self._regions(text, int(items[own[0]]), diagonals[own], places[own])
+
+    def _regions(
+        self, text: str, item: int, diagonals: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Align the passage where two neighbouring half bands hold enough different q-grams of it."""
         name, passage = self.items[item]
-        edits = int(self._edits[item])
+        edits, needed = int(self._edits[item]), self._needed[item]
         half = edits + 1
-        base = int(diagonals.min())
+        base = int(diagonals[0])
         counts = np.bincount((diagonals - base) // half)
-        enough = counts + np.append(counts[1:], 0) >= self._needed[item]
-        done = -1
-        for band in np.flatnonzero(enough).tolist():
+        done = -len(passage)
+        for band in np.flatnonzero(counts + np.append(counts[1:], 0) >= needed).tolist():
             first = base + band * half
-            if first < done:
+            low, high = np.searchsorted(diagonals, (first, first + 2 * half))
+            if first < done or len(np.unique(places[low:high])) < needed:
                 continue
-            begin = max(first - edits, 0)
-            region = text[begin : first + 2 * half + len(passage) + edits]
-            found = aligned(passage, region, edits)
+            begin, end = first - edits, first + 2 * half + len(passage) + edits
+            region = "\0" * -begin + text[max(begin, 0) : end]
+            found = aligned(passage, region.ljust(end - begin, "\0"), edits)
             if found:
-                start, end, cost = found
-                yield name, begin + start, begin + end, cost
+                start, stop, cost = found
+                yield name, max(begin + start, 0), min(begin + stop, len(text)), cost
                 done = begin + start + half
 
 
 def aligned(passage: str, region: str, edits: int) -> tuple[int, int, int] | None:
-    """Where ``region`` holds the passage with fewest edits: start, end, edits; None beyond the budget."""
+    """Where ``region`` holds the passage with fewest edits: start, end, edits; None beyond the budget.
+
+    The region is longer than the passage by the width of the band.  Cell ``k``
+    of a row stands for the region's character ``k`` places further on.
+    """
     exact = region.find(passage)
     if exact >= 0:
         return exact, exact + len(passage), 0
-    rows, columns = code_points(passage), code_points(region)
-    steps = np.arange(len(columns) + 1)
-    cost, origin = np.zeros(len(columns) + 1, np.int64), steps.copy()
-    for row, letter in enumerate(rows, 1):
-        # cells further from the diagonal than region and passage differ in length cannot be on the path
-        diagonal = cost[:-1] + (columns != letter)
-        down = cost + 1
-        best = down.copy()
-        best[1:] = np.minimum(down[1:], diagonal)
+    letters, columns = code_points(passage), code_points(region)
+    width = len(columns) - len(letters) + 1
+    steps = np.arange(width)
+    cost, origin = np.zeros(width, np.int64), steps
+    for row, letter in enumerate(letters):
+        best = cost + (columns[row : row + width] != letter)
+        skipped = cost[1:] + 1 < best[:-1]  # a character of the passage that the region lacks
+        best[:-1][skipped] = cost[1:][skipped] + 1
         came = origin.copy()
-        came[1:] = np.where(diagonal <= down[1:], origin[:-1], origin[1:])
-        slid = np.minimum.accumulate(best - steps) + steps
-        source = np.maximum.accumulate(np.where(best == slid, steps, 0))
-        cost, origin = slid, came[source]
-        if cost.min() > edits:
+        came[:-1][skipped] = origin[1:][skipped]
+        cost = np.minimum.accumulate(best - steps) + steps  # characters that only the region has
+        origin = came[np.maximum.accumulate(np.where(best == cost, steps, 0))]
+        if row % 16 == 0 and cost.min() > edits:
             return None
-    end = int(cost.argmin())
-    return int(origin[end]), end, int(cost[end])
+    last = int(cost.argmin())
+    return (int(origin[last]), last + len(letters), int(cost[last])) if cost[last] <= edits else None
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[Passages]:
