@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 
 def _as_decimal(c: Column | str, scale: int) -> Column:
-    return _col(c).cast(f"decimal(18,{scale})")
+    return _col(c).cast(f"decimal(28,{scale})")  # wide enough for any corrupt amount up to 1e25
 
 
 def exact_sum(c: Column | str, scale: int = AMOUNT_SCALE) -> Column:

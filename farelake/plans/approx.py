@@ -51,8 +51,8 @@ def heavy_zone_pairs(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     task's output to at most that many rows; the counts are then exact,
     which is tighter than any sketch.  The total is one number.
     """
-    n = fact.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    counts = fact.groupBy("pickup_zone_key", "dropoff_zone_key").agg(F.count(F.lit(1)).alias("approx_trips"))
+    counts = fact.groupBy("pickup_zone_key", "dropoff_zone_key").agg(F.count(F.lit(1)).alias("approx_trips")).checkpoint()
+    n = counts.agg(F.coalesce(F.sum("approx_trips"), F.lit(0)).alias("n")).first()["n"]
     return counts.where(F.col("approx_trips") >= F.lit(float(min_share) * n))
 
 

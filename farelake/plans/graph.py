@@ -30,8 +30,8 @@ def pagerank(
     so the join is broadcast), aggregates contributions by destination, and
     is checkpointed to the shared checkpoint folder to keep lineage short.
     Iteration stops once the largest relative change is below
-    ``tolerance``; ``max_rounds`` only guards against a graph that never
-    converges.  Returns ``zone_key, rank_score``.
+    ``tolerance``; a graph that has not converged after
+    ``max_rounds`` is an error.  Returns ``zone_key, rank_score``.
     """
     edges = edges.checkpoint(eager=True)
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -68,6 +68,8 @@ def pagerank(
         ranks = new.select("node", "out_w", "r")
         if done:
             break
+    else:
+        raise RuntimeError(f"the ranks have not converged after {max_rounds} rounds")
     total = ranks.agg(F.sum("r").alias("t")).first()["t"]
     return ranks.select(F.col("node").cast("int").alias("zone_key"), (F.col("r") / F.lit(total)).alias("rank_score"))
 

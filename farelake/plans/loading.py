@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,6 +114,14 @@ def _ledger_row(spark: SparkSession, table_name: str, file_name: str, at: dt.dat
     return spark.createDataFrame([(table_name, file_name, LOADED, at, rows, rows, 0)], LOAD_LEDGER)
 
 
+# Error conditions of a value or column type that RAW cannot take.  Anything
+# else, such as a lost executor or a full disk, says nothing about the file.
+_BAD_VALUE = re.compile(
+    r"value is not whole|CAST_INVALID_INPUT|CAST_OVERFLOW|NUMERIC_VALUE_OUT_OF_RANGE|ARITHMETIC_OVERFLOW|DATATYPE_MISMATCH"
+    r"|PARQUET_COLUMN_DATA_TYPE_MISMATCH|CANNOT_PARSE_TIMESTAMP"
+)
+
+
 def load_new_files(
     wh: Warehouse,
     paths: Sequence[str],
@@ -121,7 +131,8 @@ def load_new_files(
     """Append each file that RAW has not taken yet; report rows per file.
 
     A file whose values cannot be converted fails on its own: none of its
-    rows are kept and no ledger row is written.
+    rows are kept and no ledger row is written, so it can be offered again.
+    Every other error is raised.
     """
     spark = wh.spark
     wh.ensure_tables()
@@ -130,7 +141,7 @@ def load_new_files(
     already = loaded_file_names(wh, names)
     out = []
     for path, name in zip(paths, names):
-        status, rows_now = "skipped", 0
+        status, rows_now, error = "skipped", 0, None
         if name not in already:
             if missing_ok and not wh.path_exists(path):
                 status = "missing"
@@ -143,9 +154,11 @@ def load_new_files(
                     wh.append(_ledger_row(spark, RAW_TRIPS_TABLE, name, load_at, rows_now), "load_ledger")
                     status = "loaded"
                     already.add(name)
-                except Exception as err:  # a failed file leaves RAW and the ledger unchanged
-                    status = f"failed: {type(err).__name__}"
-        out.append({"file_name": name, "rows_loaded_now": rows_now, "status": status})
+                except PySparkException as err:
+                    if not _BAD_VALUE.search(str(err)):
+                        raise
+                    status, error = "failed", str(err).partition("\n")[0]
+        out.append({"file_name": name, "rows_loaded_now": rows_now, "status": status, "error": error})
     counts = {
         r["_source_file"]: int(r["n"])
         for r in wh.read("raw_trips")
@@ -164,15 +177,15 @@ LOAD_REPORT_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("rows_loaded_now", T.LongType()),
         T.StructField("rows_in_raw", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
 
 def load_report(spark: SparkSession, loads: list[dict]) -> DataFrame:
     """The per-file load results as a DataFrame."""
-    return spark.createDataFrame(
-        [(r["file_name"], r["rows_loaded_now"], r["rows_in_raw"]) for r in loads], LOAD_REPORT_SCHEMA
-    )
+    return spark.createDataFrame([tuple(r[name] for name in LOAD_REPORT_SCHEMA.names) for r in loads], LOAD_REPORT_SCHEMA)
 
 
 def reset_raw(wh: Warehouse, table_name: str = RAW_TRIPS_TABLE) -> None:
@@ -210,14 +223,17 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_zone_csv(wh: Warehouse, path: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Append the zone CSV to RAW zones with lineage and record the load.
+    """Append the zone CSV to RAW zones with lineage and record the load, unless RAW has taken that file.
 
-    Returns the rows written by this load.
+    Returns the file's rows in RAW zones.
     """
     spark = wh.spark
-    wh.ensure_tables(["raw_zones"])
+    wh.ensure_tables(["raw_zones", "load_ledger"])
     load_at = loaded_at or load_time_now()
     name = posixpath.basename(path.rstrip("/"))
+    held = wh.read("raw_zones").where(F.col("_source_file") == name)
+    if not held.isEmpty():
+        return held
     obs = Observation("zone_load")
     rows = with_lineage(read_zone_csv(spark, path), name, load_at).observe(obs, F.count(F.lit(1)).alias("rows"))
     wh.append(rows.select(*RAW_ZONES.fieldNames()), "raw_zones")

@@ -43,12 +43,16 @@ _COPY_COLUMNS = [
 def duplicate_trip_groups(flagged: DataFrame) -> DataFrame:
     """Groups of valid rows sharing a business key, with copy and load counts.
 
-    The first aggregate collapses rows of one file and load, so even a key
+    Nearly all keys stand alone, so keys are counted first, by hash and without
+    other columns; only rows whose hash repeats carry the compared columns on.
+    The next aggregate collapses rows of one file and load, so even a key
     with a huge number of copies reaches the second, distinct-counting
     aggregate as a handful of rows.  Whether copies differ is decided from
     per-column minimum, maximum and non-NULL counts, which merge exactly.
     """
-    valid = flagged.where(F.col("rejection_reason").isNull())
+    valid = flagged.where(F.col("rejection_reason").isNull()).withColumn("_key", F.xxhash64(*TRIP_KEY))
+    repeated = valid.groupBy("_key").count().where("count > 1").select("_key")
+    valid = valid.join(repeated, "_key", "left_semi")
     per_load_aggs = [F.count(F.lit(1)).alias("_n")]
     for c in _COPY_COLUMNS:
         per_load_aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_nn_{c}")]

@@ -169,8 +169,8 @@ def process_month(
     month_fact = wh.read("fact").where(F.col(MONTH_COLUMN) == F.lit(month))
 
     gate3 = _first_row(quality.gate_unique_trip_key(spark, month_fact, [month]).where(F.col("scope") != "all"))
-    report["fact_rows"] = int(gate3["nb_rows"])
     report["unique_gate_passed"] = bool(gate3["passed"])
+    report["fact_rows"] = int(gate3["nb_rows"]) if report["unique_gate_passed"] else 0
     if not report["unique_gate_passed"]:
         return report
 
@@ -198,8 +198,9 @@ def backfill(
 ) -> DataFrame:
     """Process ``[config.start_month, config.end_month)`` in one plan.
 
-    The reject-rate gate of every month comes from one aggregate over the
-    flagged plan; passing months are then written in one job per table,
+    A month passes if RAW holds its exact file and its reject rate, taken for
+    all months from one aggregate over the flagged plan, is below the limit.
+    Passing months are then written in one job per table,
     failing months keep their old slices, and the marts are rebuilt once.
     """
     spark = wh.spark
@@ -207,7 +208,8 @@ def backfill(
     months = config.months()
     flagged = flagging.flag_trips(staging.stage_trips(raw_month(raw_trips, months)), config)
     gate2 = {r["month"]: r.asDict() for r in quality.gate_reject_rate(spark, flagged, months, config.max_rejected_pct).collect()}
-    passing = [m for m in months if gate2[m]["passed"]]
+    loaded = {r["month"] for r in quality.gate_month_loaded(spark, raw_trips, months).where("passed").collect()}
+    passing = [m for m in months if m in loaded and gate2[m]["passed"]]
     fact_rows: dict[dt.date, int] = {}
     unique_ok: dict[dt.date, bool] = {}
     if passing:
@@ -234,8 +236,8 @@ def backfill(
                 int(g["nb_rows"]),
                 g["rejected_pct"],
                 passed,
-                fact_rows.get(m, 0) if passed else 0,
-                passed and unique_ok.get(m, False),
+                fact_rows.get(m, 0),
+                unique_ok.get(m, False),
             )
         )
     return spark.createDataFrame(rows, BACKFILL_SCHEMA)
@@ -291,7 +293,7 @@ def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
     """Column name and type of each stored table, one row per column in stored order."""
     rows = []
     for name in names:
-        for i, f in enumerate(wh.read(name).schema.fields):
+        for i, f in enumerate(wh.stored_schema(name).fields):
             rows.append((name, i + 1, f.name, f.dataType.simpleString().lower()))
     schema = T.StructType(
         [

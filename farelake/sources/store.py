@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,6 +132,16 @@ class Warehouse:
         df = self.spark.read.schema(spec.schema).parquet(self.path(name))
         return df.select(*spec.schema.fieldNames())
 
+    def stored_schema(self, name: str) -> T.StructType:
+        """Column names and types as the stored files have them, partition columns in their declared place and type."""
+        stored = self.spark.read.parquet(self.path(name)).schema
+        spec = TABLES[name]
+        if spec.partition_by is None:
+            return stored
+        held = {field.name: field for field in stored.fields} | {spec.partition_by: spec.schema[spec.partition_by]}
+        declared = [held.pop(field) for field in spec.schema.fieldNames() if field in held]
+        return T.StructType([*declared, *held.values()])
+
     # -- writes --------------------------------------------------------------
 
     def _conformed(self, df: DataFrame, name: str) -> DataFrame:
@@ -155,21 +165,22 @@ class Warehouse:
     def replace_months(self, df: DataFrame, name: str, months: Sequence[dt.date]) -> None:
         """Replace several month slices in one data job.
 
-        Each named month is first cleared, then a dynamic partition overwrite
-        writes every month that has rows.  Months absent from ``df`` end up
-        empty; months not named are untouched.
+        A dynamic partition overwrite writes every month that has rows; only
+        then are the named months without rows cleared, so a write that fails
+        leaves the old slices in place.  Months not named are untouched.
         """
         spec = TABLES[name]
         col = spec.partition_by
-        for month in months:
-            self.replace_month(df.limit(0), name, month)
-        rows = self._conformed(df, name).where(F.col(col).isin(*months))
+        written = Observation(f"months_{name}")
+        rows = self._conformed(df, name).where(F.col(col).isin(*months)).observe(written, F.collect_set(col).alias("months"))
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(col)
             .parquet(self.path(name))
         )
+        for month in set(months).difference(written.get["months"]):
+            self.replace_month(df.limit(0), name, month)
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Replace exactly the partitions ``df`` has rows for (retry-safe append)."""

@@ -54,10 +54,14 @@ def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int
     return reader.parquet(folder)
 
 
+def _named(files: DataFrame) -> DataFrame:
+    """Landed rows with the name of their file."""
+    return files.select(*TRIP_FILE.fieldNames(), landed_file_name(F.col("_metadata.file_path")).alias("_source_file"))
+
+
 def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Trip files landing in ``folder`` with the landed file's name attached."""
-    df = _file_stream(spark, folder, TRIP_FILE, files_per_batch)
-    return df.select(*TRIP_FILE.fieldNames(), landed_file_name(F.col("_metadata.file_path")).alias("_source_file"))
+    return _named(_file_stream(spark, folder, TRIP_FILE, files_per_batch))
 
 
 def raw_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -80,18 +84,30 @@ def _run(writer, checkpoint: str) -> None:
 def ingest_available(wh: Warehouse, landing: str, checkpoint: str) -> None:
     """Append every landed file not yet seen to RAW, exactly once across restarts.
 
-    Each file lands whole in one micro-batch; the batch replaces the RAW
-    partitions of its files and then records them in the ledger, so a
-    replayed batch rewrites the same partitions.
+    A file may land in several parts, at once or one after the other.  Each
+    micro-batch tells which files have new parts; their RAW partitions are
+    replaced by all parts landed so far, so neither a later part nor a
+    replayed batch loses or repeats rows.  Parts must therefore stay in the
+    landing folder.  The ledger then records the rows each batch added.
     """
     spark = wh.spark
     wh.ensure_tables()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load_at = dt.datetime.now()
-        rows = batch.select(*TRIP_FILE.fieldNames(), "_source_file", ntz_literal(load_at).alias("_loaded_at"))
+        names = [row["_source_file"] for row in batch.select("_source_file").distinct().collect()]
+        landed = _named(spark.read.schema(TRIP_FILE).option("recursiveFileLookup", "true").parquet(landing))
+        rows = landed.where(F.col("_source_file").isin(*names)).withColumn("_loaded_at", ntz_literal(load_at))
         wh.replace_partitions(rows, "raw_trips")
-        per_file = rows.groupBy("_source_file").agg(F.count(F.lit(1)).alias("n"))
+        recorded = (
+            wh.read("load_ledger")
+            .where((F.col("table_name") == RAW_TRIPS_TABLE) & (F.col("status") == LOADED))
+            .groupBy(F.col("file_name").alias("_source_file"))
+            .agg(F.sum("row_count").alias("before"))
+        )
+        added = F.col("count") - F.coalesce("before", F.lit(0))
+        in_raw = wh.read("raw_trips").where(F.col("_source_file").isin(*names)).groupBy("_source_file").count()
+        per_file = in_raw.join(recorded, "_source_file", "left").withColumn("n", added).where("before is null or n > 0")
         ledger = per_file.select(
             F.lit(RAW_TRIPS_TABLE).alias("table_name"),
             F.col("_source_file").alias("file_name"),
@@ -101,12 +117,8 @@ def ingest_available(wh: Warehouse, landing: str, checkpoint: str) -> None:
             F.col("n").alias("row_parsed"),
             F.lit(0).cast("long").alias("error_count"),
         )
-        # A replayed batch finds its files already recorded and adds no ledger rows.
-        recorded = wh.read("load_ledger").where(
-            (F.col("table_name") == RAW_TRIPS_TABLE) & (F.col("status") == LOADED)
-        ).select("file_name")
-        new_rows = ledger.join(recorded, "file_name", "left_anti").checkpoint(eager=True)
-        wh.append(new_rows.select(*LOAD_LEDGER.fieldNames()), "load_ledger")
+        # A replayed batch adds no rows to what is recorded, and so no ledger row.
+        wh.append(ledger.select(*LOAD_LEDGER.fieldNames()).checkpoint(eager=True), "load_ledger")
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -178,6 +178,54 @@ def test_reports_over_a_stored_warehouse_match_raw(spark, tables):
     wh.replace_table(tables.raw_zones(), "raw_zones")
     runs.write_all_months(wh, wh.read("raw_trips"))
     for job in (jobs.top_demand, jobs.mart_zone_hourly_demand, jobs.monthly_kpis):
-        stored, derived = job(spark, root), job(spark, scale_dir("sf0.001"))
+        stored, derived = job(spark, wh), job(spark, scale_dir("sf0.001"))
         assert stored.exceptAll(derived).count() == 0 and derived.exceptAll(stored).count() == 0
-    assert "fct_trips" in jobs.top_demand(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "fct_trips" in jobs.top_demand(spark, wh)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_unprocessed_months_are_an_error_not_an_empty_report(spark, wh, tables):
+    from farelake import jobs
+
+    wh.replace_partitions(tables.raw_trips(), "raw_trips")
+    with pytest.raises(ValueError, match="2025-01-01"):
+        jobs.top_demand(spark, wh)
+
+
+def test_backfill_needs_the_exact_monthly_file(spark, tables):
+    reissued = tables.raw_trips().where(F.col("_source_file") == "yellow_tripdata_2025-02_v2.parquet")
+    wh = Warehouse(spark, scratch_folder(spark, "test-reissue"))
+    published = {r["month"]: r["published"] for r in runs.backfill(wh, reissued, tables.raw_zones()).collect()}
+    assert published == {JAN: False, FEB: False, MAR: False}
+    assert wh.read("fact").isEmpty()
+
+
+def test_zone_file_loads_once(spark, wh):
+    path = f"{scratch_folder(spark, 'test-zones')}/taxi_zone_lookup.csv"
+    spark.createDataFrame([(1, "Queens", "A", "Yellow"), (2, "Bronx", "B", "Boro")], "LocationID int, Borough string, Zone string, service_zone string").coalesce(1).write.option("header", True).csv(path)
+    assert loading.load_zone_csv(wh, path).count() == 2
+    assert loading.load_zone_csv(wh, path).count() == 2
+    assert wh.read("raw_zones").count() == 2
+
+
+def test_a_failed_write_keeps_the_old_months(spark, wh, tables):
+    wh.replace_partitions(flagging.flag_trips(staging.stage_trips(tables.raw_trips())), "flagged")
+    before = _month_counts(wh.read("flagged"))
+    broken = wh.read("flagged").withColumn("vendor_key", F.raise_error(F.lit("made up for the test")).cast("int"))
+    with pytest.raises(Exception, match="made up for the test"):
+        wh.replace_months(broken, "flagged", [JAN, FEB])
+    assert _month_counts(wh.read("flagged")) == before
+    wh.replace_months(wh.read("flagged").where(F.col("source_file_month") == JAN).checkpoint(), "flagged", [JAN, FEB])
+    assert _month_counts(wh.read("flagged")) == {m: n for m, n in before.items() if m != FEB}
+
+
+def test_a_file_landing_in_two_parts_keeps_all_rows(spark, wh, tables):
+    from farelake.streaming import trips
+
+    landing, checkpoint = scratch_folder(spark, "test-parts"), scratch_folder(spark, "test-parts-state")
+    rows = tables.raw_trips().select(*TRIP_FILE.fieldNames())
+    for wanted in (600, 1000):
+        rows.limit(wanted if wanted == 600 else 400).coalesce(1).write.mode("append").parquet(f"{landing}/yellow_tripdata_2025-01.parquet")
+        trips.ingest_available(wh, landing, checkpoint)
+        assert wh.read("raw_trips").count() == wanted
+    counts = [r["row_count"] for r in wh.read("load_ledger").orderBy("last_load_time").collect()]
+    assert counts == [600, 400]
