@@ -12,12 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.text import code_points, mixed
+from farelake.llm.text import code_points, mixed, strings
 
 Q = 8
 EDIT_SHARE = 0.1
@@ -175,8 +174,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             names = ["doc_id", "item_id", "start", "end", "edits"]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
             for batch in batches:
-                ids, texts = (batch.column(name).to_pylist() for name in ("doc_id", "text"))
-                rows = [(doc, *match) for doc, text in zip(ids, texts) for match in passages.matches(text)]
+                pairs = zip(batch.column("doc_id").to_pylist(), strings(batch.column("text")))
+                rows = [(doc, *match) for doc, text in pairs for match in passages.matches(text)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -194,10 +193,10 @@ def contaminated(benchmark: DataFrame) -> Column:
     """Whether the column ``text`` holds a benchmark passage."""
 
     def test(passages: Passages) -> Column:
-        def holds(texts: pd.Series) -> pd.Series:
-            return pd.Series([next(passages.matches(text), None) is not None for text in texts], dtype=bool)
+        def holds(texts: pa.Array) -> pa.Array:
+            return pa.array([next(passages.matches(text), None) is not None for text in strings(texts)], pa.bool_())
 
-        return F.pandas_udf(holds, "boolean")("text")
+        return F.arrow_udf(holds, "boolean")("text")
 
     held = F.lit(False)
     for passages in _blocks(benchmark):

@@ -6,8 +6,9 @@ import json
 import os
 import struct
 from functools import lru_cache
+from itertools import islice
 
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 300_000
 _ENDINGS = ".,;:!?"
 # White space to Python's split(), but ordinary symbols to a tokenizer.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -39,8 +40,7 @@ class Encoder:
         if not self._by_word or any(separator in text for separator in _SEPARATORS):
             return self._direct(text)
         if len(self._words) > _MEMO_WORDS:
-            self._words.clear()
-            self._stems.clear()
+            self._words, self._stems = _oldest(self._words), _oldest(self._stems)
         known = self._words
         words = text.split()
         for word in set(words).difference(known):
@@ -74,6 +74,11 @@ class Encoder:
         return self._letters[letter]
 
 
+def _oldest(memo: dict[str, bytes]) -> dict[str, bytes]:
+    """The entries made first: a frequent word turns up early, so these are the ones worth keeping."""
+    return dict(islice(memo.items(), _MEMO_WORDS // 2))
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

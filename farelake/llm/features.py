@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farelake.llm.text import code_points, mixed, slices, windows, word_hashes
+from farelake.llm.text import code_points, mixed, slices, strings, windows, word_hashes
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,7 +48,7 @@ def collected_features(
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [hashed_ngrams(text, size, chars, words).tobytes() for text in batch.column("text").to_pylist()]
+            made = [hashed_ngrams(text, size, chars, words).tobytes() for text in strings(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(made, pa.binary())], ["label", "vector"])
 
     found = rows.select("label", "text").mapInArrow(vectors, f"label {rows.schema['label'].dataType.simpleString()}, vector binary")

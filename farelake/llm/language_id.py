@@ -11,16 +11,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.features import collected_features, fit_logistic, hashed_ngrams, sigmoid
+from farelake.llm.text import strings
 
 _SIZE, _CHARS = 4096, (1, 2, 3, 4)
 _MAX_BITS = 31
 _CLEAR_MARGIN = 0.5
 UNDETERMINED = "und"
+_FOUND = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("ambiguous", pa.bool_())])
 
 
 @dataclass(frozen=True)
@@ -93,8 +95,9 @@ def identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     no language to learn.
     """
 
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(model.predict, texts), columns=["lang_pred", "score", "ambiguous"])
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [dict(zip(("lang_pred", "score", "ambiguous"), model.predict(text))) for text in strings(texts)]
+        return pa.array(found, _FOUND)
 
-    udf = F.pandas_udf(predict, "lang_pred string, score double, ambiguous boolean")
+    udf = F.arrow_udf(predict, "lang_pred string, score double, ambiguous boolean")
     return documents.select("doc_id", udf("text").alias("_found")).select("doc_id", "_found.*")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.components import components
 from farelake.llm.storage import stored, with_ids
-from farelake.llm.text import shingle_set
+from farelake.llm.text import shingle_set, strings
 
 REGISTERS, BAND = 128, 4
 _MANTISSA = 10
@@ -74,7 +74,7 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, digests, made = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in strings(batch.column("text")):
                 shingles = shingle_set(text, words)
                 counts.append(len(shingles))
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)

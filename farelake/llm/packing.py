@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from farelake.llm.encoding import encoder
 from farelake.llm.ranking import numbered_within
+from farelake.llm.text import strings
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -36,7 +37,7 @@ def pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), strings(batch.column("text"))):
                 ids = encode(text) + end
                 for piece, start in enumerate(range(0, len(ids), step)):
                     part = ids[start : start + step]

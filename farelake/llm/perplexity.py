@@ -13,16 +13,15 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.storage import with_ids
-from farelake.llm.text import code_points, slices
+from farelake.llm.text import code_points, slices, strings
 
 CLASSES, ORDER = 64, 4
-_GATHERED = 4 << 20
+_GATHERED = 1 << 20
 
 
 def _ascii_classes() -> np.ndarray:
@@ -64,7 +63,7 @@ def counted(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(times, pa.int64())], ["code", "n"])
 
         for batch in batches:
-            for text in batch.column("text").to_pylist():
+            for text in strings(batch.column("text")):
                 for codes in ngrams(text):
                     held.append(codes)
                     size += len(codes)
@@ -140,12 +139,13 @@ class PerplexityModel:
         """A column function of text and language: perplexity, the language's limit, and whether the text is kept."""
         model, limits = self.model, self.limits
 
-        def judge(texts: pd.Series, languages: pd.Series) -> pd.DataFrame:
-            costs = np.array([mean_bits(model.value, text) for text in texts], float)
-            allowed = np.array([limits.get(language, limits[None]) for language in languages], float)
-            return pd.DataFrame({"perplexity": 2**costs, "allowed": allowed, "kept": 2**costs <= allowed})
+        def judge(texts: pa.Array, languages: pa.Array) -> pa.Array:
+            found = 2 ** np.array([mean_bits(model.value, text) for text in strings(texts)], float)
+            allowed = np.array([limits.get(language, limits[None]) for language in languages.to_pylist()], float)
+            columns = [pa.array(found), pa.array(allowed), pa.array(found <= allowed)]
+            return pa.StructArray.from_arrays(columns, ["perplexity", "allowed", "kept"])
 
-        return F.pandas_udf(judge, "perplexity double, allowed double, kept boolean")
+        return F.arrow_udf(judge, "perplexity double, allowed double, kept boolean")
 
 
 def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -166,10 +166,10 @@ def train(trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> Pe
     model = spark.sparkContext.broadcast(bits(counts))
     counts.unpersist()
 
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([2 ** mean_bits(model.value, text) for text in texts], dtype=float)
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([2 ** mean_bits(model.value, text) for text in strings(texts)], pa.float64())
 
-    scored = trusted.select("lang", F.pandas_udf(score, "double")("text").alias("perplexity")).where(~F.isnan("perplexity"))
+    scored = trusted.select("lang", F.arrow_udf(score, "double")("text").alias("perplexity")).where(~F.isnan("perplexity"))
     found = scored.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.grouping("lang").alias("all"))
     limits = {None: float("inf")}
     for row in found.orderBy("all").collect():

@@ -6,12 +6,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.features import collected_features, fit_logistic, hashed_ngrams, sigmoid
-from farelake.llm.text import windows, word_hashes
+from farelake.llm.text import strings, windows, word_hashes
 
 _SIZE, _CHARS, _WORDS = 4096, (1, 2, 3), (1, 2)
 _SYMBOLS = b"#*$%&|<>"
@@ -25,6 +25,9 @@ VERDICT = (
     "base_failed boolean, kept boolean, good_probability double"
 )
 
+_TYPES = {"long": pa.int64(), "boolean": pa.bool_(), "double": pa.float64()}
+_NONE = pa.array([], pa.struct([(name, _TYPES[kind]) for name, kind in map(str.split, VERDICT.split(", "))]))
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -108,16 +111,17 @@ def verdict(model: QualityModel) -> Callable[[str], Column]:
     probability of being good reaches one half.  A null text has no words.
     """
 
-    def judge(texts: pd.Series) -> pd.DataFrame:
+    def judge(texts: pa.Array) -> pa.Array:
         made = []
-        for text in texts:
+        for text in strings(texts):
             counted = _counts(text)
             failed = counted[0] < MIN_WORDS or 100 * counted[4] > MAX_REPEATED_PERCENT * counted[0]
             good = model.probability(text)
             made.append((*counted, failed, not failed and good >= MIN_PROBABILITY, good))
-        return pd.DataFrame(made, columns=[field.split()[0] for field in VERDICT.split(", ")])
+        names = [field.split()[0] for field in VERDICT.split(", ")]
+        return pa.StructArray.from_arrays([pa.array(column) for column in zip(*made)], names) if made else _NONE
 
-    return F.pandas_udf(judge, VERDICT)
+    return F.arrow_udf(judge, VERDICT)
 
 
 def judged(documents: DataFrame, model: QualityModel) -> DataFrame:

@@ -12,8 +12,21 @@ from farelake.session import scratch_folder
 _BROADCAST_ROWS = 2_000_000
 
 
+# Rows that a Python task gets at a time.  Texts are long: ten thousand, Spark's
+# default, take hundreds of megabytes on both sides.
+_BATCH_ROWS = 1000
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches for the rest of the session, unless smaller ones are set."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= _BATCH_ROWS:
+        spark.conf.set(key, str(_BATCH_ROWS))
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a table folder."""
+    bounded_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -23,6 +36,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     It cuts the lineage and lets several later passes read the rows without
     computing them again; lost executors cost nothing but their own tasks.
     """
+    bounded_batches(frame.sparkSession)
     path = scratch_folder(frame.sparkSession, purpose)
     frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _SPACES = b" \t\n\v\f\r"
 _IN_WORD = np.ones(256, bool)
@@ -22,6 +23,11 @@ _INVERSES = np.multiply.accumulate(np.full(_CHUNK, pow(int(_ODD), -1, 1 << 64),
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
+def strings(column: pa.Array) -> Iterator[str | bytes | None]:
+    """A text column's values one at a time, so that a batch is not held twice."""
+    return (value.as_py() for value in column)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A bijective scramble that spreads every input bit over all 64 output bits."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

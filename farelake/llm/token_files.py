@@ -69,8 +69,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(_SCHEMA).parquet(path).withColumn("_file", F.col("_metadata.file_name"))
     files = rows.groupBy("_file").agg(F.sum("n_tokens").alias("_tokens"), F.min("doc_id").alias("_first"))
     in_order = Window.orderBy("_first", "_file")  # one row per file
+    # one small row per file, so sending them to every executor spares a shuffle of all ids
     before = files.select("_file", (F.sum("_tokens").over(in_order) - F.col("_tokens")).alias("_before"))
-    return rows.join(before, "_file").select(
+    return rows.join(F.broadcast(before), "_file").select(
         "doc_id", (F.col("_before") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
 
