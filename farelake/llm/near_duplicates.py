@@ -33,7 +33,7 @@ _MANTISSA = 10
 _COLLISION = 1 / (3 << _MANTISSA)
 # Estimates lie this far below the true similarity less than once in 10**5 pairs.
 _ERROR = 4.5 * (0.8 * 0.2 / REGISTERS) ** 0.5
-_BLOCK = 512
+_BLOCK = 256
 _SALTS = 16
 
 # Where an empty bucket looks for a value, the same for every text.
