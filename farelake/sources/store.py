@@ -17,6 +17,7 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,9 +134,17 @@ class Warehouse:
         return df.select(*spec.schema.fieldNames())
 
     def stored_schema(self, name: str) -> T.StructType:
-        """Column names and types as the stored files have them, partition columns in their declared place and type."""
-        stored = self.spark.read.parquet(self.path(name)).schema
+        """Column names and types as the stored files have them, partition columns in their declared place and type.
+
+        A partitioned table without rows has no file yet; its declared schema holds.
+        """
         spec = TABLES[name]
+        try:
+            stored = self.spark.read.parquet(self.path(name)).schema
+        except AnalysisException as err:
+            if spec.schema is None or err.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return spec.schema
         if spec.partition_by is None:
             return stored
         held = {field.name: field for field in stored.fields} | {spec.partition_by: spec.schema[spec.partition_by]}
