@@ -1,4 +1,4 @@
-"""Quality classifier: perplexity under a modified Kneser-Ney model of trusted text.
+"""Quality classifier: perplexity of spelling under a modified Kneser-Ney model of trusted text.
 
 The model predicts each character class from the three before it.  N-gram
 counts of all trusted text are gathered, discounted and joined as DataFrames,
@@ -76,7 +76,7 @@ def counted(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _discounts(grams: DataFrame) -> tuple[float, float, float]:
+def discounts(grams: DataFrame) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts for n-grams seen once, twice and more often."""
     times = {row["n"]: row["count"] for row in grams.where("n <= 4").groupBy("n").count().collect()}
     one, two, three, four = (times.get(n, 0) for n in (1, 2, 3, 4))
@@ -99,7 +99,7 @@ def bits(counts: DataFrame) -> np.ndarray:
         grams[order] = grams[order + 1].groupBy(suffix).agg(F.count(F.lit(1)).alias("n"))
     likely = np.full(1, 1 / CLASSES)
     for order in range(1, ORDER + 1):
-        first, second, more = _discounts(grams[order])
+        first, second, more = discounts(grams[order])
         cut = F.when(F.col("n") == 1, first).when(F.col("n") == 2, second).otherwise(more)
         shares = grams[order].withColumn("context", F.floor(F.col("code") / CLASSES).cast("int"))
         contexts = shares.groupBy("context").agg(F.sum("n").alias("total"), F.sum(cut).alias("freed"))
@@ -154,6 +154,16 @@ def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return with_ids(documents.select("doc_id", "text", "lang"), good, "doc_id").select("text", "lang")
 
 
+def language_limits(scored: DataFrame, column: str, quantile: float, slack: float) -> dict[str | None, float]:
+    """The given quantile of ``column`` times ``slack``, in each language and, under None, in all together."""
+    found = scored.rollup("lang").agg(F.percentile_approx(column, quantile, 10_000).alias("limit"), F.grouping("lang").alias("all"))
+    limits = {None: float("inf")}
+    for row in found.orderBy("all").collect():
+        if row["limit"] is not None and (row["lang"] is not None or row["all"]):
+            limits[row["lang"]] = slack * row["limit"]
+    return limits
+
+
 def train(trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> PerplexityModel:
     """Count all trusted text and set each language's limit.
 
@@ -170,11 +180,7 @@ def train(trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> Pe
         return pa.array([2 ** mean_bits(model.value, text) for text in strings(texts)], pa.float64())
 
     scored = trusted.select("lang", F.arrow_udf(score, "double")("text").alias("perplexity")).where(~F.isnan("perplexity"))
-    found = scored.rollup("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit"), F.grouping("lang").alias("all"))
-    limits = {None: float("inf")}
-    for row in found.orderBy("all").collect():
-        if row["limit"] is not None and (row["lang"] is not None or row["all"]):
-            limits[row["lang"]] = slack * row["limit"]
+    limits = language_limits(scored, "perplexity", quantile, slack)
     return PerplexityModel(model, limits)
 
 

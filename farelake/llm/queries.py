@@ -15,6 +15,7 @@ from farelake.llm import (
     quality_rules,
     sharding,
     token_files,
+    word_order,
 )
 from farelake.llm.encoding import default_tokenizer
 from farelake.llm.storage import stored, table
@@ -88,7 +89,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
-    """Perplexity of every document under a model of trusted text, and whether its language allows it."""
+    """Perplexity of every document's spelling and word sequence under models of trusted text, and whether its language allows both."""
     documents = table(spark, folder, "documents")
     trusted = perplexity.trusted_texts(documents, table(spark, folder, "labels"))
-    return perplexity.judged(documents, perplexity.train(trusted))
+    spelled = perplexity.train(trusted).verdict()("text", "lang")
+    ordered = word_order.judged(documents, trusted).withColumnRenamed("lang", "_lang")
+    found = documents.select("doc_id", "lang", word_order.text_key().alias("_key"), spelled.alias("_spelled"))
+    return found.join(ordered, (F.col("_key") == F.col("_text_key")) & F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+        "doc_id",
+        "lang",
+        F.nanvl("_spelled.perplexity", F.lit(None).cast("double")).alias("perplexity"),
+        "_spelled.allowed",
+        "word_perplexity",
+        "word_allowed",
+        (F.col("_spelled.kept") & F.coalesce("in_order", F.lit(True))).alias("kept"),
+    )

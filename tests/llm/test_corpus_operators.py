@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from farelake.llm import (
     decontamination,
     language_id,
@@ -19,9 +20,11 @@ from farelake.llm import (
     packing,
     perplexity,
     quality_rules,
+    queries,
     sharding,
     token_files,
     tool_calls,
+    word_order,
 )
 from farelake.llm.components import components
 from farelake.llm.encoding import Encoder, default_tokenizer
@@ -277,6 +280,42 @@ def test_model_is_a_distribution_and_rejects_noise(spark, documents, rows, empty
     assert perplexity.judged(empty, perplexity.train(empty.select("text", "lang"))).isEmpty()
 
 
+def test_word_model_is_a_distribution(spark):
+    texts = spark.createDataFrame([("a b c a b d",), ("a b c b b a",), ("d a b c",)], "text string")
+    found = word_order.weights(stored(word_order.counted(texts), "test-word-counts")).collect()
+    left, more = ({r["key"]: r["weight"] for r in found if (r["weight"] < 0) == below} for below in (True, False))
+
+    def key(*words):
+        return int(word_order.windows(np.array(words, np.uint64), len(words)).view(np.int64)[0])
+
+    a, b, c, d, unknown = word_order.word_hashes(b"a b c d unknown")
+    for first, second in [(a, b), (b, c), (c, b), (word_order.START, word_order.START), (unknown, a), (a, unknown)]:
+        total = 0
+        for last in (a, b, c, d, unknown, word_order.END):
+            contexts = left[word_order.ANY] + left.get(key(first, second), 0) + left.get(key(second), 0)
+            total += 2 ** (contexts + sum(more.get(key(*gram), 0) for gram in ((first, second, last), (second, last), (last,))))
+        assert total == pytest.approx(1)
+
+
+def test_well_spelled_words_in_disorder_are_rejected(spark, tmp_path):
+    """Made-up prose of fixed phrases; the poor documents have the same words, shuffled."""
+    rng = random.Random(3)
+    phrases = [_sentence(rng, "xa", 6) for _ in range(40)]
+    texts = [" ".join(rng.choices(phrases, k=20)) for _ in range(150)]
+    shuffled = [" ".join(rng.sample(text.split(), k=120)) for text in texts[:10]]
+    documents = [(n, text, "xa") for n, text in enumerate([*texts, *shuffled, None, ""])]
+    spark.createDataFrame(documents, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(100)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    judged = queries.document_perplexities(spark, str(tmp_path)).collect()
+    assert all(r["perplexity"] <= r["allowed"] for r in judged if 150 <= r["doc_id"] < 160)
+    kept = {r["doc_id"] for r in judged if r["kept"]}
+    assert not kept & set(range(150, 162))
+    assert len(kept) >= 145
+    stage = corpus_pipeline.keep_fluent(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r["doc_id"] for r in stage.collect()} == kept
+
+
 def test_tool_calls_link_in_dependency_order(spark):
     # made-up chat turns
     calls = [
