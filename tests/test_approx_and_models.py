@@ -111,3 +111,22 @@ def test_demand_forecast_is_non_negative(model):
     fc = learning.demand_forecast(model.fact, model.dim_zone, model.config.months(), model.config.end_month)
     assert fc.where(F.col("forecast_trips") < 0).count() == 0
     assert fc.select("pickup_zone_key", "pickup_hour").distinct().count() == fc.count()
+
+
+def test_tips_are_expected_for_every_card_trip(model):
+    """Some recorded tips and fares are taken away for the test."""
+    months = model.config.months()
+    early, late = F.col("pickup_hour") < 8, F.col("pickup_hour") > 20
+    fact = model.fact.withColumns(
+        {
+            "tip_amount": F.when(~early, F.col("tip_amount")),
+            "fare_amount": F.when(~late, F.col("fare_amount")),
+            "tip_rate_pct": F.when(~early & ~late, F.col("tip_rate_pct")),
+        }
+    ).localCheckpoint()
+    card = fact.where((F.col("source_file_month") == F.lit(months[-1])) & (F.col("payment_type_key") == 1))
+    found = learning.tip_model(fact, months[:-1], months[-1]).localCheckpoint()
+    assert found.count() == card.count() > found.where("tip_rate_pct is not null").count() > 0
+    assert card.join(found, TRIP_KEY, "left_anti").where(" and ".join(f"{name} is not null" for name in TRIP_KEY)).isEmpty()
+    assert found.where("expected_tip_rate_pct is null").isEmpty()
+    assert found.where("expected_tip_amount is null").count() == card.where("fare_amount is null").count()
