@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables: ``documents``, ``labels`` and ``benchmark``."""
+"""The corpus operators applied to a folder of tables: ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import (
+    collocations,
     decontamination,
     language_id,
     licenses,
@@ -15,6 +16,8 @@ from farelake.llm import (
     quality_rules,
     sharding,
     token_files,
+    url_filter,
+    whitening,
     word_order,
 )
 from farelake.llm.encoding import default_tokenizer
@@ -24,6 +27,12 @@ from farelake.session import scratch_folder
 CAPACITY = 4096
 END_ID = 1
 SHARDS = 8
+URL_ENTRIES = [
+    (url_filter.BLOCK, "net", "/"),
+    (url_filter.ALLOW, "example.net", "/en/"),
+    (url_filter.BLOCK, "example.com", "/de/"),
+    (url_filter.ALLOW, "org", "/fr/"),
+]
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +113,18 @@ def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
         "word_allowed",
         (F.col("_spelled.kept") & F.coalesce("in_order", F.lit(True))).alias("kept"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight components of largest variance, scaled to unit variance."""
+    return whitening.whitened(table(spark, folder, "embeddings"), components=8)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases that occur together most above chance, at least 100 times."""
+    return collocations.collocations(table(spark, folder, "documents"), least=100, top=2000)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which entry."""
+    return url_filter.judged(table(spark, folder, "pages"), URL_ENTRIES)
