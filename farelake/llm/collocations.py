@@ -40,8 +40,8 @@ _MARK = re.compile(rb"[ \n]")
 _NONE = -1
 # HEAD numbers in each direction make SIDE tiles of TILE numbers
 _TILE, _SIDE = 1 << 10, 1 << 8
-_GATHERED = 1 << 21
-_CHUNK = 1 << 20
+# pairs counted at a time, distinct words held at a time, numbers packed in one row, bytes split at a time
+_GATHERED, _HELD, _PACKED, _CHUNK = 1 << 20, 1 << 19, 1 << 17, 1 << 20
 
 
 def _words(data: bytes) -> Iterator[list[bytes]]:
@@ -77,7 +77,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
                 words = held.setdefault(lang, Counter())
                 for part in _words(text or b""):
                     words.update(part)
-                if sum(map(len, held.values())) > _CHUNK:
+                if sum(map(len, held.values())) > _HELD:
                     yield summed()
                     held.clear()
         yield summed()
@@ -198,7 +198,7 @@ def _word_numbers(documents: DataFrame, head: object) -> DataFrame:
                     held.append(head.value.word_numbers(lang, part))
                     size += len(part)
                 held.append(np.array([_NONE]))
-                if size > _CHUNK:
+                if size > _PACKED:
                     yield packed()
                     held, size = [], 0
         if held:
