@@ -9,6 +9,7 @@ regions that reach that bound are aligned.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -47,7 +48,9 @@ class Passages:
     """An index of benchmark passages by q-gram."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
-        self.items = [(item, passage) for item, text in items if len(passage := normal(text)) >= Q]
+        known = [(item, normal(text)) for item, text in items]
+        self.items = [(item, passage) for item, passage in known if len(passage) >= Q]
+        self._short = [(item, re.compile(rf"(?<!\w){re.escape(passage)}(?!\w)")) for item, passage in known if 0 < len(passage) < Q]
         lengths = np.array([len(passage) for _, passage in self.items], np.int64)
         self._longest = int(lengths.max(initial=0))
         # as many edits as leave at least one q-gram whole
@@ -64,9 +67,11 @@ class Passages:
 
     def matches(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
         """Item, start, end (in the normalised text) and edits of every passage found in a text."""
+        whole = normal(text)
+        for item, passage in self._short:
+            yield from ((item, *match.span(), 0) for match in passage.finditer(whole))
         if not self.items:
             return
-        whole = normal(text)
         seen = set()
         for start in range(0, max(len(whole), 1), _SLICE):
             # slices overlap by more than a passage with its edits, so each match lies whole in one of them
@@ -165,8 +170,9 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Every benchmark passage in every document: doc_id, item_id, start, end, edits.
 
     Places count characters of the normalised text.  Null texts hold nothing;
-    passages shorter than eight characters are not looked for; a passage that
-    stands several times in a document gives several rows.
+    passages shorter than eight characters are found only unedited and not
+    within longer words; a passage that stands several times in a document gives
+    several rows.
     """
 
     def search(passages: Passages, texts: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ class QualityModel:
 def train(documents: DataFrame, labels: DataFrame, rows: int = 4000) -> QualityModel:
     """Fit on the labelled documents (quality 0 or 1), at most ``rows`` of them drawn by a hash of their id.
 
-    Two thirds train the classifier, the rest calibrate its probabilities.
+    Of rows that share an id one counts.  Two thirds train the classifier, the
+    rest calibrate its probabilities.
     Without rows of both kinds every text is taken to be good.
     """
     drawn = (
@@ -55,7 +56,11 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = 4000) -> QualityM
         .limit(rows)
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    sample = sample.groupBy("doc_id").agg(F.min(F.struct("text", "label")).alias("_row")).select("_row.*")
     features, good = collected_features(sample, _SIZE, _CHARS, _WORDS)
+    # rows are dealt by their content, not by where their files lie
+    order = sorted(range(len(good)), key=lambda row: features[row].tobytes())
+    features, good = features[order], good[order]
     if len(set(good.tolist())) < 2:
         return QualityModel(np.zeros((_SIZE + 1, 1), np.float32), 1.0, 30.0)
     held = np.arange(len(good)) % 3 == 0

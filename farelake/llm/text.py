@@ -15,7 +15,7 @@ _SPACES = b" \t\n\v\f\r"
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(_SPACES)] = False
 
-_CHUNK = 1 << 20
+_CHUNK, _MASK = 1 << 20, (1 << 64) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.multiply.accumulate(np.full(_CHUNK, _ODD))
 _INVERSES = np.multiply.accumulate(np.full(_CHUNK, pow(int(_ODD), -1, 1 << 64), np.uint64))
@@ -35,32 +35,35 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _chunks(data: bytes) -> Iterator[bytes]:
-    """The text in pieces that end at white space, so that working memory stays bounded."""
-    start = 0
-    while len(data) - start > _CHUNK:
-        cut = max(data.rfind(space, start, start + _CHUNK) for space in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
-        cut = start + _CHUNK if cut <= start else cut
-        yield data[start:cut]
-        start = cut
-    yield data[start:]
-
-
 def word_hashes(data: bytes) -> np.ndarray:
     """One 64-bit hash per word, in order.
 
-    A single word of over a mebibyte without white space counts as several.
+    The text is read in pieces, so that working memory stays bounded; a word
+    that goes on in the next piece is carried over.
     """
-    found = []
-    for chunk in _chunks(data):
-        raw = np.frombuffer(chunk, np.uint8)
+    found, carried, scale = [], 0, 0
+    for start in range(0, len(data), _CHUNK):
+        raw = np.frombuffer(data, np.uint8, min(_CHUNK, len(data) - start), start)
         edges = np.flatnonzero(np.diff(_IN_WORD[raw], prepend=False, append=False))
         starts, ends = edges[::2], edges[1::2]
-        if len(starts):
-            sums = np.zeros(len(raw) + 1, np.uint64)
-            np.cumsum((raw + np.uint64(1)) * _POWERS[: len(raw)], out=sums[1:])
-            found.append(mixed((sums[ends] - sums[starts]) * _INVERSES[starts]))
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum((raw + np.uint64(1)) * _POWERS[: len(raw)], out=sums[1:])
+        sums = (sums[ends] - sums[starts]) * _INVERSES[starts] if len(starts) else sums[:0]
+        if scale and len(starts) and starts[0] == 0:
+            sums[0] = (carried + scale * int(sums[0])) & _MASK
+        elif scale:
+            found.append(np.array([carried], np.uint64))
+            scale = 0
+        if len(ends) and ends[-1] == len(raw):
+            before = scale if scale and len(starts) == 1 else 1
+            carried, scale = int(sums[-1]), before * int(_POWERS[ends[-1] - starts[-1] - 1]) & _MASK
+            sums = sums[:-1]
+        else:
+            scale = 0
+        found.append(sums)
+    if scale:
+        found.append(np.array([carried], np.uint64))
+    return mixed(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:

@@ -26,8 +26,29 @@ REFERENCE = "$result"
 
 
 def canonical(value: Any) -> str:
-    """JSON with sorted keys, no spare white space and text unescaped; equal values give equal strings."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no spare white space and text unescaped; equal values give equal strings.
+
+    Halves of characters, which no text can hold, stay escaped.
+    """
+    return _whole(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _whole(text: str) -> str:
+    return text.encode("utf-8", "backslashreplace").decode()
+
+
+def _examined(name: str | None, text: str | None, schemas: Schemas) -> tuple[str, list[str], list[str]]:
+    """Canonical arguments, identifiers they use and problems; null and none if the text is not JSON or nested too deeply."""
+    try:
+        arguments = json.loads(text or "", parse_constant=_refused)
+        used = sorted({_whole(one) for one in references(arguments)})
+        return canonical(arguments), used, [_whole(one) for one in problems(name, arguments, schemas)]
+    except (ValueError, RecursionError):
+        return "null", [], problems(name, None, schemas)
+
+
+def _refused(constant: str) -> None:
+    raise ValueError(f"not JSON: {constant}")
 
 
 def references(value: Any) -> list[str]:
@@ -72,6 +93,8 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> Data
       highest level they use; sorting by level, turn and identifier is a
       topological order.  It is null for calls that wait for each other and
       for orphans.
+    * Arguments that are not JSON, or nested deeper than Python reads, count as
+      null, which is one of the problems.
     * Of repeated calls or results with one identifier the earliest counts;
       n_results tells how many results there were.  Rows without conversation
       or identifier link with nothing.
@@ -82,11 +105,7 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> Data
     def examine(names: pd.Series, texts: pd.Series) -> pd.DataFrame:
         rows = []
         for name, text in zip(names, texts):
-            try:
-                arguments = json.loads(text or "")
-            except ValueError:
-                arguments = None
-            rows.append((canonical(arguments), sorted(set(references(arguments))), problems(name, arguments, schemas)))
+            rows.append(_examined(name, text, schemas))
         return pd.DataFrame(rows, columns=["arguments", "uses", "problems"])
 
     first_call = F.min(F.struct("turn", "name", "arguments"))
@@ -105,13 +124,11 @@ def linked_calls(calls: DataFrame, results: DataFrame, schemas: Schemas) -> Data
 
     def record(frame: pd.DataFrame) -> pd.Series:
         rows = frame.itertuples(index=False)
-        return pd.Series(
-            [
-                canonical({"arguments": json.loads(row.arguments or "null"), "id": row.call_id, "name": row.name, "result": row.content})
-                for row in rows
-            ],
-            dtype=object,
-        )
+        made = [
+            f'{{"arguments":{row.arguments or "null"},"id":{canonical(row.call_id)},"name":{canonical(row.name)},"result":{canonical(row.content)}}}'
+            for row in rows
+        ]
+        return pd.Series(made, dtype=object)
 
     fields = F.struct(
         "call_id", F.col("_call.name").alias("name"), F.col("_seen.arguments").alias("arguments"), F.col("_result.content").alias("content")

@@ -170,5 +170,8 @@ def judged(documents: DataFrame, trusted: DataFrame, quantile: float = 0.99, sla
 
 def drop_disordered(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents without those whose word sequence is too unlikely for their language."""
-    refused = stored(verdicts.where("not in_order").select(F.xxhash64("_text_key", "lang").alias("_refused")), "disordered")
-    return without_ids(documents.withColumn("_refused", F.xxhash64(text_key(), "lang")), refused, "_refused").drop("_refused")
+    key = "_refused"
+    while key in documents.columns:
+        key += "_"
+    refused = stored(verdicts.where("not in_order").select(F.xxhash64("_text_key", "lang").alias(key)), "disordered")
+    return without_ids(documents.withColumn(key, F.xxhash64(text_key(), "lang")), refused, key).drop(key).select(documents.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 import zlib
@@ -29,6 +30,7 @@ from farelake.llm import (
 from farelake.llm.components import components
 from farelake.llm.encoding import Encoder, default_tokenizer
 from farelake.llm.storage import stored
+from farelake.llm.text import word_hashes
 from farelake.session import scratch_folder
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, kept int"
@@ -309,11 +311,15 @@ def test_well_spelled_words_in_disorder_are_rejected(spark, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     judged = queries.document_perplexities(spark, str(tmp_path)).collect()
     assert all(r["perplexity"] <= r["allowed"] for r in judged if 150 <= r["doc_id"] < 160)
-    kept = {r["doc_id"] for r in judged if r["kept"]}
+    stage = corpus_pipeline.keep_fluent(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r["doc_id"] for r in stage.collect()} == {r["doc_id"] for r in judged if r["kept"]}
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet").withColumnRenamed("doc_id", "_refused")
+    trusted = documents.where("_refused < 100").select("text", "lang")
+    ordered = word_order.drop_disordered(documents, word_order.judged(documents, trusted))
+    assert ordered.columns == documents.columns
+    kept = {r["_refused"] for r in ordered.where("text != ''").collect()}
     assert not kept & set(range(150, 162))
     assert len(kept) >= 145
-    stage = corpus_pipeline.keep_fluent(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
-    assert {r["doc_id"] for r in stage.collect()} == kept
 
 
 def test_tool_calls_link_in_dependency_order(spark):
@@ -341,3 +347,40 @@ def test_tool_calls_link_in_dependency_order(spark):
     assert rows[1, "a"]["record"] == '{"arguments":{"n":2,"q":"é"},"id":"a","name":"find","result":"ok"}'
     assert rows[1, "a"]["n_results"] == 2 and rows[1, "c"]["problems"] == ["n is not of type integer"]
     assert rows[2, "a"]["problems"] == ["unknown tool"]
+
+
+def test_odd_tool_arguments_have_a_defined_result(spark):
+    """Made-up chat turns with half an emoji, numbers that are not JSON, and very deep nesting."""
+    odd = {"half": r'{"q": "\ud83d", "\ud83d": 1}', "nan": '{"q": NaN}', "huge": '{"q": 1e999}', "deep": '{"q": ' + "[" * 200_000 + "]" * 200_000 + "}"}
+    calls = [(1, turn, name, "find", text) for turn, (name, text) in enumerate(odd.items())]
+    found = tool_calls.linked_calls(
+        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
+        spark.createDataFrame([], "conv_id long, turn long, call_id string, content string"),
+        {"find": {"q": ("string", True)}},
+    )
+    rows = {row["call_id"]: row for row in found.collect()}
+    assert rows["half"]["record"] == r'{"arguments":{"q":"\ud83d","\ud83d":1},"id":"half","name":"find","result":null}'
+    assert rows["half"]["problems"] == [r"unexpected \ud83d"]
+    for name in ("nan", "huge", "deep"):
+        assert rows[name]["problems"] == ["arguments are not a JSON object"]
+        assert json.loads(rows[name]["record"])["arguments"] is None
+
+
+@pytest.mark.parametrize("size", [(1 << 20) - 1, 1 << 20, (1 << 20) + 1, 3 << 20])
+def test_a_word_of_any_length_counts_once(size):
+    word = random.Random(size).randbytes(size).translate(bytes(33 + code % 90 for code in range(256)))
+    other = word[:-1] + bytes([word[-1] ^ 1 | 64])
+    for before, after in ((b"", b""), (b"a ", b" b"), (b"a b" + b" " * 5, b"\nc c")):
+        found = word_hashes(before + word + after)
+        assert len(found) == len((before + word + after).split())
+        at = len(before.split())
+        assert found[at] == word_hashes(word)[0] != word_hashes(other)[0]
+        assert np.array_equal(np.delete(found, at), word_hashes(before + after))
+
+
+def test_short_passages_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Q: 42"), (2, " "), (3, "abcdefgh ijkl")], "item_id long, text string")
+    documents = spark.createDataFrame([(1, "so q:  42, q: 42"), (2, "q: 421 xq: 42"), (3, None)], "doc_id long, text string")
+    found = decontamination.leaks(documents, benchmark)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 3, 8, 0), (1, 1, 10, 15, 0)]
+    assert [row["doc_id"] for row in documents.where(decontamination.contaminated(benchmark)).collect()] == [1]
