@@ -301,16 +301,19 @@ def reconcile_volumes(spark: SparkSession, folder: Source) -> DataFrame:
     return quality.reconcile_volumes(counts, {"raw_zones": 265})
 
 
-def _warehouse(spark: SparkSession, source: Source) -> Warehouse:
-    """The warehouse that a job's tables go to: the source itself, or the one kept for its folder.
+def _warehouse(spark: SparkSession, source: Source, kind: str = "derived") -> Warehouse:
+    """The warehouse that a job's tables go to, always the same one for the same source and kind.
 
-    The latter lies under the cluster's shared checkpoint folder, always in
-    the same place for the same source, so a repeated job replaces its tables.
+    Tables that no gate has checked are ``derived``, and kept apart from
+    ``published`` ones.  For a folder both lie under the cluster's shared
+    checkpoint folder; a given warehouse is the published one itself.
     """
     if isinstance(source, Warehouse):
-        return source
-    name = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
-    wh = Warehouse(spark, f"{checkpoint_root(spark)}/warehouse-of-{name}")
+        root = source.root if kind == "published" else f"{source.root}/{kind}"
+    else:
+        name = hashlib.md5(source.rstrip("/").encode()).hexdigest()[:12]
+        root = f"{checkpoint_root(spark)}/{kind}-of-{name}"
+    wh = Warehouse(spark, root)
     wh.ensure_tables()
     return wh
 
@@ -326,7 +329,7 @@ def flag_trips(spark: SparkSession, folder: Source) -> DataFrame:
     """Flag every named month and store it in the month-partitioned flagged table."""
     m = derived_model(spark, folder)
     wh = _warehouse(spark, folder)
-    wh.replace_partitions(m.flagged, "flagged")
+    wh.replace_table(m.flagged, "flagged")
     return wh.read("flagged")
 
 
@@ -334,8 +337,8 @@ def enrich_trips(spark: SparkSession, folder: Source) -> DataFrame:
     """Flag, then store the deduplicated, enriched valid trips by month."""
     m = derived_model(spark, folder)
     wh = _warehouse(spark, folder)
-    wh.replace_partitions(m.flagged, "flagged")
-    wh.replace_partitions(enrichment.enrich_trips(wh.read("flagged")), "enriched")
+    wh.replace_table(m.flagged, "flagged")
+    wh.replace_table(enrichment.enrich_trips(wh.read("flagged")), "enriched")
     return wh.read("enriched")
 
 
@@ -351,14 +354,14 @@ def rejected_trip_quarantine(spark: SparkSession, folder: Source) -> DataFrame:
     """Store every rejected row with its reason in the quarantine table."""
     m = derived_model(spark, folder)
     wh = _warehouse(spark, folder)
-    wh.replace_partitions(reports.rejected_trips(m.flagged), "quarantine")
+    wh.replace_table(reports.rejected_trips(m.flagged), "quarantine")
     return wh.read("quarantine")
 
 
 def backfill_months(spark: SparkSession, folder: Source) -> DataFrame:
     """Process the project's months in one job, gating each month on its own."""
     m = derived_model(spark, folder)
-    return runs.backfill(_warehouse(spark, folder), m.raw_trips, m.raw_zones, m.config)
+    return runs.backfill(_warehouse(spark, folder, "published"), m.raw_trips, m.raw_zones, m.config)
 
 
 def rebuild_dimensions_and_marts(spark: SparkSession, folder: Source) -> DataFrame:

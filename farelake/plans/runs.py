@@ -244,12 +244,12 @@ def backfill(
 
 
 def write_all_months(wh: Warehouse, raw_trips: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> None:
-    """Write the flagged, enriched and fact tables for every named month in RAW."""
+    """Rebuild the flagged, enriched and fact tables from every named month in RAW; months RAW lacks are gone."""
     wh.ensure_tables()
     flagged = flagging.flag_trips(staging.stage_trips(raw_trips), config)
-    wh.replace_partitions(flagged, "flagged")
-    wh.replace_partitions(enrichment.enrich_trips(wh.read("flagged")), "enriched")
-    wh.replace_partitions(facts.trip_fact(wh.read("enriched")), "fact")
+    wh.replace_table(flagged, "flagged")
+    wh.replace_table(enrichment.enrich_trips(wh.read("flagged")), "enriched")
+    wh.replace_table(facts.trip_fact(wh.read("enriched")), "fact")
 
 
 def new_session_warehouse(spark: SparkSession, root: str) -> Warehouse:
