@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
-from farelake.plans import approx, enrichment, graph, learning, loading, marts, quality, reports, runs
+from farelake.plans import approx, drift, enrichment, fleet, graph, learning, loading, marts, quality, reissues, reports, runs, upkeep
 from farelake.plans.model import StoredTripModel, TripModel
 from farelake.session import checkpoint_root, configure
 from farelake.sources.store import Warehouse
@@ -320,7 +320,7 @@ def _warehouse(spark: SparkSession, source: Source, kind: str = "derived") -> Wa
 
 def _replaced(spark: SparkSession, source: Source, table: str, rows: DataFrame) -> DataFrame:
     """Replace a stored table in full and read it back."""
-    wh = _warehouse(spark, source)
+    wh = _warehouse(spark, source, "published" if isinstance(source, Warehouse) else "derived")
     wh.replace_table(rows, table)
     return wh.read(table)
 
@@ -374,6 +374,8 @@ def rebuild_dimensions_and_marts(spark: SparkSession, folder: Source) -> DataFra
 
 # The name under which the not yet loaded monthly file is published.
 INCOMING_FILE_NAME = "yellow_tripdata_2025-04.parquet"
+ZONE_FILE_NAME = "taxi_zone_lookup.csv"
+TRIP_TABLES = ["flagged", "enriched", "fact"]
 
 
 def conform_drifted_file(spark: SparkSession, folder: Source) -> DataFrame:
@@ -468,3 +470,56 @@ def speed_by_borough_hour(spark: SparkSession, folder: Source) -> DataFrame:
     """Mean speed and duration per pickup borough and hour."""
     m = trip_model(spark, folder)
     return reports.speed_by_borough_hour(m.fact, m.dim_zone)
+
+
+def trips_in_progress(spark: SparkSession, folder: Source) -> DataFrame:
+    """Trips under way at once in every hour, on average and at the peak."""
+    return fleet.trips_in_progress(trip_model(spark, folder).fact)
+
+
+def fleet_placement(spark: SparkSession, folder: Source) -> DataFrame:
+    """Where 180 cabs should wait in each hour of weekdays and weekends."""
+    m = trip_model(spark, folder)
+    return fleet.fleet_placement(m.fact, m.dim_zone, cabs=180)
+
+
+def unusual_demand_days(spark: SparkSession, folder: Source) -> DataFrame:
+    """Each pickup zone's trips of every project day beside its weekday's median."""
+    m = trip_model(spark, folder)
+    return fleet.unusual_demand_days(m.fact, m.config.start_month, m.config.end_month - dt.timedelta(days=1))
+
+
+def zone_earning_potential(spark: SparkSession, folder: Source) -> DataFrame:
+    """What a driver can earn from each zone on, later trips counting 0.9 as much as the one before."""
+    return fleet.zone_earning_potential(trip_model(spark, folder).fact, weight=0.9)
+
+
+def reissue_corrections(spark: SparkSession, folder: Source) -> DataFrame:
+    """Trips that a re-issued file corrects, with what it changes."""
+    return reissues.reissue_corrections(trip_model(spark, folder).flagged)
+
+
+def new_file_value_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the incoming file's values have moved from the loaded ones, per column."""
+    configure(spark)
+    tables = TableFolder(spark, folder)
+    return drift.value_shift(tables.raw_trips().drop("_source_file", "_loaded_at"), tables.incoming_file())
+
+
+def refresh_zone_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the loaded zone lookup by the file's next version and report every zone's change."""
+    m = derived_model(spark, folder)
+    wh = _warehouse(spark, folder)
+    runs.write_all_months(wh, m.raw_trips, m.config)
+    wh.replace_table(m.raw_zones, "raw_zones")
+    return upkeep.refresh_zones(wh, TableFolder(spark, folder).next_zones(), ZONE_FILE_NAME)
+
+
+def table_catalogue(spark: SparkSession, folder: Source) -> DataFrame:
+    """What the stored trip tables hold; those of a folder are built first."""
+    if isinstance(folder, Warehouse):
+        return upkeep.table_catalogue(folder, TRIP_TABLES)
+    m = derived_model(spark, folder)
+    wh = _warehouse(spark, folder)
+    runs.write_all_months(wh, m.raw_trips, m.config)
+    return upkeep.table_catalogue(wh, TRIP_TABLES)

@@ -24,7 +24,8 @@ from farelake.sources.store import Warehouse
 
 RAW_TRIPS_TABLE = "RAW.YELLOW_TRIPDATA"
 RAW_ZONES_TABLE = "RAW.TAXI_ZONE_LOOKUP"
-LOADED = "Loaded"
+LOADED, FAILED = "Loaded", "Load failed"
+ZONE_FILE = T.StructType([T.StructField(name, kind, True) for name, kind in ZONE_FILE_COLUMNS])
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
@@ -110,8 +111,9 @@ def loaded_file_names(wh: Warehouse, names: Sequence[str], table_name: str = RAW
     return in_raw | in_ledger
 
 
-def _ledger_row(spark: SparkSession, table_name: str, file_name: str, at: dt.datetime, rows: int) -> DataFrame:
-    return spark.createDataFrame([(table_name, file_name, LOADED, at, rows, rows, 0)], LOAD_LEDGER)
+def ledger_row(spark: SparkSession, table_name: str, file_name: str, at: dt.datetime, rows: int, status: str = LOADED) -> DataFrame:
+    """One load attempt; a failed one has no rows and one error."""
+    return spark.createDataFrame([(table_name, file_name, status, at, rows, rows, int(status == FAILED))], LOAD_LEDGER)
 
 
 # Error conditions of a value or column type that RAW cannot take.  Anything
@@ -130,9 +132,9 @@ def load_new_files(
 ) -> list[dict]:
     """Append each file that RAW has not taken yet; report rows per file.
 
-    A file whose values cannot be converted fails on its own: none of its
-    rows are kept and no ledger row is written, so it can be offered again.
-    Every other error is raised.
+    A file whose values cannot be converted fails on its own: none of its rows
+    are kept, and the ledger records the failure, so it can be offered again
+    once it is repaired.  Every other error is raised.
     """
     spark = wh.spark
     wh.ensure_tables()
@@ -151,13 +153,14 @@ def load_new_files(
                 try:
                     wh.replace_partitions(df, "raw_trips")
                     rows_now = int(obs.get["rows"])
-                    wh.append(_ledger_row(spark, RAW_TRIPS_TABLE, name, load_at, rows_now), "load_ledger")
+                    wh.append(ledger_row(spark, RAW_TRIPS_TABLE, name, load_at, rows_now), "load_ledger")
                     status = "loaded"
                     already.add(name)
                 except PySparkException as err:
                     if not _BAD_VALUE.search(str(err)):
                         raise
                     status, error = "failed", str(err).partition("\n")[0]
+                    wh.append(ledger_row(spark, RAW_TRIPS_TABLE, name, load_at, 0, FAILED), "load_ledger")
         out.append({"file_name": name, "rows_loaded_now": rows_now, "status": status, "error": error})
     counts = {
         r["_source_file"]: int(r["n"])
@@ -188,6 +191,17 @@ def load_report(spark: SparkSession, loads: list[dict]) -> DataFrame:
     return spark.createDataFrame([tuple(r[name] for name in LOAD_REPORT_SCHEMA.names) for r in loads], LOAD_REPORT_SCHEMA)
 
 
+def load_attempts(wh: Warehouse, attempts: Sequence[Sequence[str]]) -> DataFrame:
+    """Offer batches of files one after the other; one row per attempt and file."""
+    out = None
+    for number, paths in enumerate(attempts, 1):
+        report = load_report(wh.spark, load_new_files(wh, paths)).select(
+            F.lit(number).alias("attempt"), "file_name", "status", F.col("rows_loaded_now").alias("rows_added"), "rows_in_raw", "error"
+        )
+        out = report if out is None else out.union(report)
+    return out
+
+
 def reset_raw(wh: Warehouse, table_name: str = RAW_TRIPS_TABLE) -> None:
     """Empty RAW trips and forget its files in the ledger so they can load again.
 
@@ -218,8 +232,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .csv(path)
     )
-    zone_schema = T.StructType([T.StructField(n, t, True) for n, t in ZONE_FILE_COLUMNS])
-    return conform(raw, zone_schema)
+    return conform(raw, ZONE_FILE)
 
 
 def load_zone_csv(wh: Warehouse, path: str, loaded_at: dt.datetime | None = None) -> DataFrame:
@@ -237,7 +250,7 @@ def load_zone_csv(wh: Warehouse, path: str, loaded_at: dt.datetime | None = None
     obs = Observation("zone_load")
     rows = with_lineage(read_zone_csv(spark, path), name, load_at).observe(obs, F.count(F.lit(1)).alias("rows"))
     wh.append(rows.select(*RAW_ZONES.fieldNames()), "raw_zones")
-    wh.append(_ledger_row(spark, RAW_ZONES_TABLE, name, load_at, int(obs.get["rows"])), "load_ledger")
+    wh.append(ledger_row(spark, RAW_ZONES_TABLE, name, load_at, int(obs.get["rows"])), "load_ledger")
     return wh.read("raw_zones").where(F.col("_loaded_at") == ntz_literal(load_at))
 
 

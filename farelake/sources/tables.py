@@ -1,8 +1,8 @@
 """The input tables of a trip warehouse folder.
 
 A folder holds one Parquet dataset per table: the RAW trip table, the RAW
-zone table, the load ledger, warehouse metering and an incoming monthly
-file that has not been loaded yet.
+zone table, the load ledger, warehouse metering, an incoming monthly file and
+the zone file's next version, neither of which has been loaded yet.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ RAW_ZONES = "zone_lookup"
 LOAD_LEDGER = "load_ledger"
 METERING = "warehouse_metering"
 INCOMING_FILE = "trip_file_drift"
+NEXT_ZONES = "zone_lookup_next"
 
 
 class TableFolder:
@@ -43,3 +44,6 @@ class TableFolder:
 
     def incoming_file(self) -> DataFrame:
         return self.read(INCOMING_FILE)
+
+    def next_zones(self) -> DataFrame:
+        return self.read(NEXT_ZONES)

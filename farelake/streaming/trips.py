@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,30 +85,20 @@ def _run(writer, checkpoint: str) -> None:
 def ingest_available(wh: Warehouse, landing: str, checkpoint: str) -> None:
     """Append every landed file not yet seen to RAW, exactly once across restarts.
 
-    A file may land in several parts, at once or one after the other.  Each
-    micro-batch tells which files have new parts; their RAW partitions are
-    replaced by all parts landed so far, so neither a later part nor a
-    replayed batch loses or repeats rows.  Parts must therefore stay in the
-    landing folder.  The ledger then records the rows each batch added.
+    A file may land in several parts, at once or one after the other, and taken
+    parts may be moved away.  Each micro-batch adds its rows to RAW under a key
+    of its own, so a replayed one replaces what it wrote before; its row in the
+    ledger likewise.  Files that another kind of load has brought are left out.
     """
     spark = wh.spark
     wh.ensure_tables()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load_at = dt.datetime.now()
-        names = [row["_source_file"] for row in batch.select("_source_file").distinct().collect()]
-        landed = _named(spark.read.schema(TRIP_FILE).option("recursiveFileLookup", "true").parquet(landing))
-        rows = landed.where(F.col("_source_file").isin(*names)).withColumn("_loaded_at", ntz_literal(load_at))
-        wh.replace_partitions(rows, "raw_trips")
-        recorded = (
-            wh.read("load_ledger")
-            .where((F.col("table_name") == RAW_TRIPS_TABLE) & (F.col("status") == LOADED))
-            .groupBy(F.col("file_name").alias("_source_file"))
-            .agg(F.sum("row_count").alias("before"))
-        )
-        added = F.col("count") - F.coalesce("before", F.lit(0))
-        in_raw = wh.read("raw_trips").where(F.col("_source_file").isin(*names)).groupBy("_source_file").count()
-        per_file = in_raw.join(recorded, "_source_file", "left").withColumn("n", added).where("before is null or n > 0")
+        load_at, key = dt.datetime.now(), f"{checkpoint}#{batch_id}"
+        held = {unquote(part.partition.partition("=")[2]) for part in wh.parts("raw_trips") if part.batch is None}
+        rows = batch.where(~F.col("_source_file").isin(*held)).withColumn("_loaded_at", ntz_literal(load_at))
+        written = wh.append(rows, "raw_trips", key)
+        per_file = wh.read_parts("raw_trips", written).groupBy("_source_file").agg(F.count(F.lit(1)).alias("n"))
         ledger = per_file.select(
             F.lit(RAW_TRIPS_TABLE).alias("table_name"),
             F.col("_source_file").alias("file_name"),
@@ -117,8 +108,7 @@ def ingest_available(wh: Warehouse, landing: str, checkpoint: str) -> None:
             F.col("n").alias("row_parsed"),
             F.lit(0).cast("long").alias("error_count"),
         )
-        # A replayed batch adds no rows to what is recorded, and so no ledger row.
-        wh.append(ledger.select(*LOAD_LEDGER.fieldNames()).checkpoint(eager=True), "load_ledger")
+        wh.append(ledger.select(*LOAD_LEDGER.fieldNames()), "load_ledger", key)
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write_batch), checkpoint)
 

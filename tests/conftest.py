@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["taxi_trips", "zone_lookup", "load_ledger", "warehouse_metering", "trip_file_drift"]
+TABLES = ["taxi_trips", "zone_lookup", "load_ledger", "warehouse_metering", "trip_file_drift", "zone_lookup_next"]
 
 
 def data_root() -> str:

@@ -100,7 +100,7 @@ def test_fractional_value_fails_the_file_and_adds_nothing(spark, wh):
     result = loading.load_new_files(wh, [f"{folder}/yellow_tripdata_2025-05.parquet"])
     assert result[0]["rows_loaded_now"] == 0 and result[0]["status"].startswith("failed")
     assert wh.read("raw_trips").count() == 0
-    assert wh.read("load_ledger").count() == 0
+    assert [row["status"] for row in wh.read("load_ledger").collect()] == ["Load failed"]
 
 
 def test_zone_csv_round_trip(spark, wh, tables):
