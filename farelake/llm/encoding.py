@@ -54,6 +54,7 @@ class Encoder:
         """A word of plain Latin letters is looked up in lower case and apart from its closing punctuation."""
         stem = word.rstrip(_ENDINGS)
         lower = stem.lower()
+        lower = word if lower == word else lower  # one string in both memos
         ids = self._stems.get(lower)
         if ids is None:
             if not (lower.isalpha() and max(lower) < "ɐ"):

@@ -177,9 +177,11 @@ def train(trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> Pe
     counts.unpersist()
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([2 ** mean_bits(model.value, text) for text in strings(texts)], pa.float64())
+        found = [2 ** mean_bits(model.value, text) for text in strings(texts)]
+        return pa.array(found, pa.float64(), from_pandas=True)
 
-    scored = trusted.select("lang", F.arrow_udf(score, "double")("text").alias("perplexity")).where(~F.isnan("perplexity"))
+    # texts without characters score null, which no quantile counts; a filter would score every text twice
+    scored = trusted.select("lang", F.arrow_udf(score, "double")("text").alias("perplexity"))
     limits = language_limits(scored, "perplexity", quantile, slack)
     return PerplexityModel(model, limits)
 

@@ -15,7 +15,7 @@ _SPACES = b" \t\n\v\f\r"
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(_SPACES)] = False
 
-_CHUNK, _MASK = 1 << 20, (1 << 64) - 1
+_CHUNK, _MASK = 1 << 17, (1 << 64) - 1
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.multiply.accumulate(np.full(_CHUNK, _ODD))
 _INVERSES = np.multiply.accumulate(np.full(_CHUNK, pow(int(_ODD), -1, 1 << 64), np.uint64))
