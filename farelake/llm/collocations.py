@@ -41,7 +41,7 @@ _NONE = -1
 # HEAD numbers in each direction make SIDE tiles of TILE numbers
 _TILE, _SIDE = 1 << 10, 1 << 8
 # pairs counted at a time, distinct words held at a time, numbers packed in one row, bytes split at a time
-_GATHERED, _HELD, _PACKED, _CHUNK = 1 << 20, 1 << 19, 1 << 17, 1 << 20
+_GATHERED, _HELD, _PACKED, _CHUNK = 1 << 19, 1 << 18, 1 << 17, 1 << 20
 
 
 def _words(data: bytes) -> Iterator[list[bytes]]:
