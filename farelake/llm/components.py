@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.storage import release_files
 from farelake.session import checkpoint_root
 
 
@@ -14,7 +15,8 @@ def components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate until nothing changes.  Each
     hangs a node's neighbours on the smallest of them, so the number of rounds
     grows with the logarithm of the largest component, and the number of edges
-    never grows.  Each round is checkpointed.
+    never grows.  Each round is checkpointed, and the files of the one
+    before are released.
     """
     checkpoint_root(links.sparkSession)
     edges = (
@@ -30,6 +32,7 @@ def components(links: DataFrame) -> DataFrame:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
         before = state
         edges = _small_star(_large_star(edges)).checkpoint()
+        release_files(links.sparkSession)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
