@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +42,6 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def release_files(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle and checkpoint files of frames that are no longer in use.
-
-    It does so when the driver's JVM collects garbage, which many small steps in
-    a row do not bring about by themselves.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def with_ids(documents: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The documents whose ``key`` is in the one-column table ``ids``, which should be cheap to read twice."""
     return documents.join(_sent(ids), key, "left_semi")
