@@ -17,11 +17,17 @@ _BROADCAST_ROWS = 2_000_000
 _BATCH_ROWS = 1000
 
 
+# Deletes a job's shuffle files when the job ends.  Every job here stores what later ones read, so
+# nothing needs them again; otherwise they stay until the driver happens to collect garbage.
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def bounded_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in small batches for the rest of the session, unless smaller ones are set."""
+    """For the rest of the session, hand texts to Python in small batches, unless smaller ones are set, and release shuffle files early."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= _BATCH_ROWS:
         spark.conf.set(key, str(_BATCH_ROWS))
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
