@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
-from farelake.plans import approx, drift, enrichment, fleet, graph, learning, loading, marts, quality, reissues, reports, runs, upkeep
+from farelake.plans import approx, audits, drift, enrichment, fleet, graph, learning, loading, marts, quality, reissues, reports, runs, upkeep
 from farelake.plans.model import StoredTripModel, TripModel
 from farelake.session import checkpoint_root, configure
 from farelake.sources.store import Warehouse
@@ -523,3 +523,14 @@ def table_catalogue(spark: SparkSession, folder: Source) -> DataFrame:
     wh = _warehouse(spark, folder)
     runs.write_all_months(wh, m.raw_trips, m.config)
     return upkeep.table_catalogue(wh, TRIP_TABLES)
+
+
+def revenue_bridge(spark: SparkSession, folder: Source) -> DataFrame:
+    """Each month's rows and revenue from all loaded rows to the published trips."""
+    return audits.revenue_bridge(derived_model(spark, folder).flagged)
+
+
+def vendor_feed_gaps(spark: SparkSession, folder: Source) -> DataFrame:
+    """Stretches of the project range for which a vendor delivered no trips."""
+    m = trip_model(spark, folder)
+    return audits.vendor_feed_gaps(m.flagged, m.config.start_month, m.config.end_month)
