@@ -73,6 +73,16 @@ def test_full_and_sparse_tiles_count_alike():
     assert Counter(zip(first.tolist(), second.tolist())) == {(a, b): n for a, b, n in zip(*(column.tolist() for column in found))}
 
 
+def test_packed_numbers_stay_in_short_rows(spark):
+    """Readers hold thousands of rows at once, so short texts must not end up in a few huge ones."""
+    texts = spark.range(0, 3000, 1, 2).selectExpr("repeat('new york city ', 10) as text", "'xa' as lang")
+    none = np.empty(0, np.int64)
+    head = spark.sparkContext.broadcast(collocations.Head({"xa": {b"new": 0, b"york": 1, b"city": 2}}, none, none, True))
+    sizes = [len(row["numbers"]) for row in collocations._word_numbers(texts, head).collect()]
+    assert sum(sizes) == 8 * 3000 * 31
+    assert max(sizes) <= 1 << 14
+
+
 def test_language_collocations(spark, tmp_path):
     texts = [("ice cream is cold. " * 60, "xa"), ("cold is ice cream? " * 60, "xa"), ("rare words here", "xa")]
     spark.createDataFrame(texts, "text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
