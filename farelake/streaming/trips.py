@@ -17,11 +17,12 @@ the ``availableNow`` trigger: they process what has landed and stop.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.config import DEFAULT_CONFIG, RunConfig
@@ -65,12 +66,11 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     return _named(_file_stream(spark, folder, TRIP_FILE, files_per_batch))
 
 
-def raw_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def raw_feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """RAW rows arriving load by load, oldest file first.
 
-    One file per micro-batch by default, so batches follow the order in which
-    loads landed; the deduplicating streams rely on that to keep the earliest
-    load of a trip.
+    Micro-batches follow the order in which loads landed; deduplication relies
+    on that to keep the earliest load of a trip.
     """
     return _file_stream(spark, folder, RAW_TRIPS, files_per_batch)
 
@@ -118,13 +118,6 @@ def flagged_stream(raw: DataFrame, config: RunConfig = DEFAULT_CONFIG) -> DataFr
     return flagging.flag_trips(staging.stage_trips(raw), config)
 
 
-def _batch_sink(root: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-    return write
-
-
 def flag_and_quarantine(
     spark: SparkSession, feed: str, flagged_sink: str, quarantine_sink: str, checkpoint: str, config: RunConfig = DEFAULT_CONFIG
 ) -> None:
@@ -133,7 +126,7 @@ def flag_and_quarantine(
     Both sinks are written from the same micro-batch under its batch id, so
     a restart neither loses nor repeats rows.
     """
-    flagged = flagged_stream(raw_feed_stream(spark, feed, files_per_batch=None), config)
+    flagged = flagged_stream(raw_feed_stream(spark, feed), config)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -160,7 +153,7 @@ def zone_hour_counts(
     with the number of trips.  Each batch rewrites the complete result.
     """
     use_rocksdb_state(spark)
-    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed, files_per_batch=None), config))
+    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
     counts = valid.groupBy(F.window("pickup_at", "1 hour").start.alias("window_start"), "pickup_zone_key").agg(
         F.count(F.lit(1)).alias("nb_trips")
     )
@@ -171,35 +164,17 @@ def zone_hour_counts(
     _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 
 
-def _first_per_key_candidates(
-    spark: SparkSession, feed: str, candidates: str, checkpoint: str, config: RunConfig
-) -> None:
-    """Valid rows of each arriving load, reduced to one row per business key.
+def _without_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose business key is not in ``seen``; NULL equals NULL.
 
-    Inside a micro-batch the rows form an ordinary DataFrame, so twins loaded
-    at the same moment are resolved with the same deterministic tie-break as
-    batch enrichment.  Each batch is written under its batch id.
+    Only keys from the rows' own time span are read, so a batch costs no more
+    when the stream has run for years.
     """
-    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        enrichment.dedupe_trips(batch).write.mode("overwrite").parquet(f"{candidates}/batch_id={batch_id}")
-
-    _run(valid.writeStream.foreachBatch(write_batch), checkpoint)
-
-
-def _first_loads(spark: SparkSession, feed: str, checkpoint: str, config: RunConfig) -> DataFrame:
-    """Stream of each business key's first load, in two chained streams.
-
-    The first stream resolves twins within a load; the second keeps, per key,
-    only the earliest load it has seen, with the seen keys held in its state
-    store for as long as the stream runs.
-    """
-    candidates = f"{checkpoint}/candidates"
-    _first_per_key_candidates(spark, feed, candidates, f"{checkpoint}/select", config)
-    use_rocksdb_state(spark)
-    stream = _file_stream(spark, candidates, FLAGGED_TRIPS, files_per_batch=1)
-    return stream.select(*FLAGGED_TRIPS.fieldNames()).dropDuplicates(TRIP_KEY)
+    span = firsts.agg(F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last")).first()
+    near = seen.where(F.col("pickup_at").between(F.lit(span["first"]), F.lit(span["last"])))
+    new, old = firsts.alias("new"), near.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in TRIP_KEY]
+    return new.join(old, reduce(Column.__and__, same), "left_anti")
 
 
 def dedup_trips(
@@ -207,12 +182,28 @@ def dedup_trips(
 ) -> None:
     """Drop repeated trips, keeping the first load of each business key.
 
-    A twin arriving in a much later load is still dropped, because the seen
-    keys stay in the stream's state; twins within one load are resolved
-    deterministically, so the result does not depend on row order.
+    Inside a micro-batch, which may hold many loads, the rows form an ordinary
+    DataFrame, so the earliest load is kept with the same deterministic
+    tie-break as in batch enrichment.  The keys of every batch are kept under
+    the checkpoint, so a twin arriving in a much later load is still dropped.
+    Both are written under the batch id, and a batch reads only the keys of
+    earlier ones, so a replayed batch gives the same rows again.
     """
-    firsts = _first_loads(spark, feed, checkpoint, config)
-    _run(firsts.writeStream.outputMode("append").foreachBatch(_batch_sink(sink)), f"{checkpoint}/dedup")
+    keys = f"{checkpoint}/seen-keys"
+    kinds = T.StructType([FLAGGED_TRIPS[c] for c in TRIP_KEY])
+    valid = enrichment.valid_trips(flagged_stream(raw_feed_stream(spark, feed), config))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session, target = batch.sparkSession, f"{sink}/batch_id={batch_id}"
+        firsts = enrichment.dedupe_trips(batch)
+        if batch_id:
+            seen = session.read.schema(kinds).parquet(keys).where(F.col("batch_id") < batch_id)
+            firsts = _without_seen(firsts, seen)
+        firsts.write.mode("overwrite").parquet(target)
+        kept = session.read.schema(FLAGGED_TRIPS).parquet(target).select(*TRIP_KEY)
+        kept.write.mode("overwrite").parquet(f"{keys}/batch_id={batch_id}")
+
+    _run(valid.writeStream.foreachBatch(write_batch), f"{checkpoint}/dedup")
 
 
 def daily_revenue(
@@ -220,10 +211,14 @@ def daily_revenue(
 ) -> None:
     """Daily trips and exact revenue per payment code over deduplicated valid trips.
 
-    The result table is replaced in full after every batch.
+    A first stream drops repeated trips; a second adds what is left to the
+    daily sums, which are all that its state holds.  The result table is
+    replaced in full after every batch.
     """
-    firsts = _first_loads(spark, feed, checkpoint, config)
-    daily = firsts.groupBy(F.to_date("pickup_at").alias("pickup_date"), "payment_type_key").agg(
+    firsts = f"{checkpoint}/firsts"
+    dedup_trips(spark, feed, firsts, checkpoint, config)
+    use_rocksdb_state(spark)
+    daily = _file_stream(spark, firsts, FLAGGED_TRIPS, None).groupBy(F.to_date("pickup_at").alias("pickup_date"), "payment_type_key").agg(
         F.count(F.lit(1)).alias("nb_trips"), F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue_exact")
     )
 
