@@ -164,13 +164,14 @@ def zone_hour_counts(
     _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 
 
-def _without_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+def _without_seen(firsts: DataFrame, batch: DataFrame, seen: DataFrame) -> DataFrame:
     """The rows whose business key is not in ``seen``; NULL equals NULL.
 
-    Only keys from the rows' own time span are read, so a batch costs no more
-    when the stream has run for years.
+    Only keys from the batch's own time span are read, so a batch costs no more
+    when the stream has run for years.  The span is taken from the rows before
+    deduplication, which has the same one and would have to run twice.
     """
-    span = firsts.agg(F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last")).first()
+    span = batch.agg(F.min("pickup_at").alias("first"), F.max("pickup_at").alias("last")).first()
     near = seen.where(F.col("pickup_at").between(F.lit(span["first"]), F.lit(span["last"])))
     new, old = firsts.alias("new"), near.alias("old")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in TRIP_KEY]
@@ -198,7 +199,7 @@ def dedup_trips(
         firsts = enrichment.dedupe_trips(batch)
         if batch_id:
             seen = session.read.schema(kinds).parquet(keys).where(F.col("batch_id") < batch_id)
-            firsts = _without_seen(firsts, seen)
+            firsts = _without_seen(firsts, batch, seen)
         firsts.write.mode("overwrite").parquet(target)
         kept = session.read.schema(FLAGGED_TRIPS).parquet(target).select(*TRIP_KEY)
         kept.write.mode("overwrite").parquet(f"{keys}/batch_id={batch_id}")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from farelake.plans import enrichment
 from farelake.schemas import FLAGGED_TRIPS, RAW_TRIPS
 from farelake.session import scratch_folder
 from farelake.streaming import trips
@@ -46,6 +47,20 @@ def test_repeated_trips_are_dropped_across_parts_loads_and_restarts(spark):
     assert spark.read.parquet(sink).select("batch_id").distinct().count() == 2  # not one batch for every part
 
 
+def test_each_micro_batch_is_deduplicated_once(spark, monkeypatch):
+    rows, dedupe = spark.sparkContext.accumulator(0), enrichment.dedupe_trips
+
+    def counted(value):
+        rows.add(1)
+        return value
+
+    seen = F.udf(counted, "timestamp_ntz").asNondeterministic()
+    monkeypatch.setattr(enrichment, "dedupe_trips", lambda valid: dedupe(valid).withColumn("pickup_at", seen("pickup_at")))
+    sink, checkpoint = scratch_folder(spark, "test-sink"), scratch_folder(spark, "test-state")
+    _landed(spark, lambda feed: trips.dedup_trips(spark, feed, sink, checkpoint))
+    assert rows.value == 30 + 35
+
+
 def test_daily_revenue_counts_repeated_trips_once(spark):
     result, checkpoint = scratch_folder(spark, "test-revenue"), scratch_folder(spark, "test-state")
     _landed(spark, lambda feed: trips.daily_revenue(spark, feed, result, checkpoint))
