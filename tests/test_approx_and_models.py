@@ -107,6 +107,24 @@ def test_duration_model_beats_pair_median_baseline(model):
     assert mae_model < mae_base
 
 
+def test_duration_model_learns_from_no_more_rows_when_trips_repeat(model, monkeypatch):
+    """Every trip stands in the table twenty times, a few seconds apart."""
+    seen, months = [], model.config.months()
+
+    class Regressor(learning.GBTRegressor):
+        def _fit(self, rows):
+            weight = F.sum(self.getWeightCol()) if self.isSet("weightCol") else F.count(F.lit(1))
+            seen.append(rows.agg(F.count(F.lit(1)), weight).first())
+            return super()._fit(rows)
+
+    monkeypatch.setattr(learning, "GBTRegressor", lambda **settings: Regressor(**settings | {"maxIter": 1}))
+    fact = model.fact.where("trip_distance_miles is not null").checkpoint()
+    copies = fact.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    learning.duration_model(copies.withColumn("trip_duration_min", F.col("trip_duration_min") + F.col("copy") / 100), months[:-1], months[-1])
+    trips = fact.where(F.col("source_file_month").isin(*months[:-1]) & F.col("trip_duration_min").isNotNull()).count()
+    assert seen[0][0] <= trips and seen[0][1] == 20 * trips
+
+
 def test_demand_forecast_is_non_negative(model):
     fc = learning.demand_forecast(model.fact, model.dim_zone, model.config.months(), model.config.end_month)
     assert fc.where(F.col("forecast_trips") < 0).count() == 0
