@@ -44,8 +44,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def landed_file_name(path: Column) -> Column:
     """The landed file's name: the file itself, or the folder holding its part files."""
-    leaf = F.regexp_extract(path, r"([^/]+)$", 1)
-    parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    leaf = F.substring_index(path, "/", -1)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     return F.when(leaf.startswith("part-"), parent).otherwise(leaf)
 
 

@@ -65,3 +65,9 @@ def test_daily_revenue_counts_repeated_trips_once(spark):
     result, checkpoint = scratch_folder(spark, "test-revenue"), scratch_folder(spark, "test-state")
     _landed(spark, lambda feed: trips.daily_revenue(spark, feed, result, checkpoint))
     assert [(row["nb_trips"], float(row["revenue_exact"])) for row in spark.read.parquet(result).collect()] == [(35, 35 * 12.25)]
+
+
+def test_landed_file_is_named_by_its_file_or_by_the_folder_of_its_parts(spark):
+    paths = ["file:///in/jan.parquet", "s3://trips/in/feb.parquet/part-00003-a.snappy.parquet", "/in/part-0"]
+    rows = spark.createDataFrame([(path,) for path in paths], "path string")
+    assert [row[0] for row in rows.select(trips.landed_file_name(F.col("path"))).collect()] == ["jan.parquet", "feb.parquet", "in"]
